@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -27,14 +29,39 @@ _PLAN_SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job of this package expects."""
+    """Apply the settings every job of this package expects and ship the package to executors."""
     for key, value in {**_PLAN_SETTINGS, **_RESULT_SETTINGS}.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``skyscan`` importable in Python workers (used by the streaming state functions).
+
+    The package is zipped once per Spark application on the driver and added
+    with ``addPyFile``, which copies it to every executor.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="skyscan-pkg-"), "skyscan.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -26,7 +26,10 @@ def read_table(spark: SparkSession, path: str, name: str, streaming: bool = Fals
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = reader.parquet(path)
+        folder, pattern = _stream_location(spark, path)
+        if pattern:
+            reader = reader.option("pathGlobFilter", pattern)
+        df = reader.parquet(folder)
     else:
         df = spark.read.schema(schema).parquet(path)
     # Cast to the declared types so files written with a narrower type still
@@ -34,6 +37,16 @@ def read_table(spark: SparkSession, path: str, name: str, streaming: bool = Fals
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream watches a folder: a single-file table is watched through its folder and name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+        return str(hpath.getParent()), hpath.getName()
+    return path, None
+
+
 def read_packets(spark: SparkSession, path: str, streaming: bool = False, **kw) -> DataFrame:
     return read_table(spark, path, "packets", streaming, **kw)
 
