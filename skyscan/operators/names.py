@@ -29,7 +29,7 @@ def device_names(devices: DataFrame) -> DataFrame:
 
 def device_name_conflicts(devices: DataFrame) -> DataFrame:
     """Addresses whose records in one capture disagree on the name, with the name that wins."""
-    recs = record_names(devices).dropDuplicates(KEY)
+    recs = record_names(devices).distinct()
     return (recs.groupBy("capture_id", "devmac")
             .agg(F.count_distinct("device_id").alias("records"),
                  F.count_distinct("name").alias("distinct_names"),
@@ -41,4 +41,4 @@ def device_blob_quarantine(devices: DataFrame) -> DataFrame:
     """Records whose blob is not one strict JSON object, with the fault."""
     return (devices.select("capture_id", "device_id", "devmac", blob_problem("device").alias("problem"))
             .where(F.col("problem").isNotNull())
-            .dropDuplicates(KEY))
+            .distinct())

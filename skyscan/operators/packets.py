@@ -27,9 +27,16 @@ def valid_packets(packets: DataFrame) -> DataFrame:
     return packets.where(is_valid())
 
 
-def distinct_packets(packets: DataFrame) -> DataFrame:
-    """One row per ``(capture_id, packet_id)``; rows sharing that key are copies."""
-    return packets.dropDuplicates(KEY)
+def distinct_packets(packets: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``(capture_id, packet_id)``, keeping the key and ``columns`` (all when omitted).
+
+    Rows sharing the key are whole copies, so a plain ``distinct`` over the
+    projected columns removes them: a hash aggregation on keys only, combined
+    on the map side, with no per-column buffers.
+    """
+    if columns is not None:
+        packets = packets.select(*KEY, *[c for c in columns if c not in KEY])
+    return packets.distinct()
 
 
 def rescale_coordinates(packets: DataFrame, scale: float = STORED_COORDINATE_SCALE) -> DataFrame:
@@ -57,4 +64,4 @@ def packet_quarantine(packets: DataFrame) -> DataFrame:
                          F.when(F.col("sourcemac").isNull(), F.lit("sourcemac")))
     return (packets.where(~is_valid())
             .select("capture_id", "packet_id", reason.alias("reason"))
-            .dropDuplicates(KEY))
+            .distinct())

@@ -13,9 +13,39 @@ from pyspark.sql import functions as F
 from skyscan.functions.radio import signal_label, wifi_channel
 from skyscan.operators.ordered import row_index
 from skyscan.operators.packets import valid_packets
-from skyscan.operators.track import SECONDS_PER_BLOCK
+from skyscan.operators.track import POSITION, SECONDS_PER_BLOCK
 
 LABEL_PARTS = ["capture_id", "sourcemac", "frequency"]
+PARTIAL_KEY = ["capture_id", "ts_sec", "sourcemac", "frequency"]
+
+
+def survey_partials(packets: DataFrame) -> DataFrame:
+    """Valid packets reduced per capture, second, address and frequency, in one aggregation.
+
+    Holds the strongest signal and, for each position column, the struct
+    ``(id, v)`` of the non-null value with the highest ``packet_id``.  Both
+    halves of the survey derive from this table: signals directly, positions by
+    a second reduction per second.  The partial results are associative, so
+    repeated rows change nothing and late rows only refine them (the same table
+    is kept as streaming state).
+    """
+    return valid_packets(packets).groupBy(*PARTIAL_KEY).agg(
+        F.max("signal").alias("signal"),
+        *[F.max_by(F.struct(F.col("packet_id").alias("id"), F.col(c).alias("v")),
+                   F.when(F.col(c).isNotNull(), F.col("packet_id"))).alias(f"_{c}") for c in POSITION])
+
+
+def positions_from_partials(partials: DataFrame) -> DataFrame:
+    """Per capture and second, the last non-null value of each position column (by packet id)."""
+    return partials.groupBy("capture_id", "ts_sec").agg(
+        *[F.max_by(F.col(f"_{c}.v"), F.col(f"_{c}.id")).alias(c) for c in POSITION])
+
+
+def label_partials(partials: DataFrame, names: DataFrame) -> DataFrame:
+    """Peak signals of the partial table with their labels."""
+    return attach_names(partials, names).select(
+        "capture_id", "ts_sec", "sourcemac", "frequency",
+        signal_label("name", "sourcemac", "frequency").alias("label"), "signal")
 
 
 def peak_per_transmitter(packets: DataFrame) -> DataFrame:
@@ -33,10 +63,7 @@ def attach_names(df: DataFrame, names: DataFrame) -> DataFrame:
 
 def labelled_signals(packets: DataFrame, names: DataFrame) -> DataFrame:
     """Peak signals with their label: ``capture_id, ts_sec, sourcemac, frequency, label, signal``."""
-    peaks = peak_per_transmitter(packets)
-    labelled = attach_names(peaks, names)
-    return labelled.select("capture_id", "ts_sec", "sourcemac", "frequency",
-                           signal_label("name", "sourcemac", "frequency").alias("label"), "signal")
+    return label_partials(peak_per_transmitter(packets), names)
 
 
 def peak_signal(packets: DataFrame, names: DataFrame) -> DataFrame:

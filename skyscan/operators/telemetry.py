@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyscan.operators.ordered import row_index
 
@@ -24,8 +27,8 @@ def seq_block(col: str = "seq"):
 
 
 def distinct_messages(telemetry: DataFrame) -> DataFrame:
-    """One row per ``(capture_id, seq)``; rows sharing that key are repeats of one message."""
-    return telemetry.dropDuplicates(KEY)
+    """One row per ``(capture_id, seq)``; rows sharing that key are whole copies of one message."""
+    return telemetry.distinct()
 
 
 def first_heartbeats(telemetry: DataFrame) -> DataFrame:
@@ -115,19 +118,44 @@ def fold_length(alpha: float) -> int:
     """Rows of history after which older speeds no longer change a double result.
 
     A speed ``k`` rows back is weighted by ``(1 - alpha) ** k``; beyond
-    ``2 ** -75`` relative to the newest term it is far below the last bit.
+    ``2 ** -75`` relative to the newest term it lies far below the last bit, so a
+    recurrence restarted from 0 that many rows back reaches the same double.
     """
     return int(math.ceil(-75 * math.log(2) / math.log(1.0 - alpha))) + 1
 
 
+def ema_step(alpha: float):
+    """The bridge's update of the smoothed speed, exactly as it evaluates it."""
+    keep = 1 - alpha
+
+    def step(previous: float, speed: float) -> float:
+        return alpha * speed + keep * previous
+    return step
+
+
+def _ema_block(alpha: float):
+    step = ema_step(alpha)
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("_fix", kind="stable")
+        ema, out = 0.0, []
+        for s in frame["speed_ms"].to_numpy():
+            ema = step(ema, float(s))
+            out.append(ema)
+        frame = frame.assign(speed_ema=out)
+        return frame[~frame["_halo"]].drop(columns=["_fix", "_eblk", "_halo"])
+    return run
+
+
 def smooth_speed(fixes: DataFrame, alpha: float = SPEED_ALPHA) -> DataFrame:
     """Add ``speed_ema = alpha * speed_ms + (1 - alpha) * previous``, from 0, per capture in seq order.
 
-    The recurrence is evaluated exactly as the bridge does, as a left fold over
-    the last ``fold_length(alpha)`` fixes, which gives the same double as the
-    full recurrence.  Fixes are numbered with a distributed row index and cut
-    into blocks; each block also receives the tail of the block before it, so a
-    capture of any length is smoothed by many tasks.
+    The recurrence is sequential, so it runs as a plain loop in Arrow-batched
+    pandas groups.  Fixes are numbered per capture with a distributed row index
+    and cut into blocks of ``SEQ_PER_BLOCK`` fixes; each block also receives the
+    ``fold_length(alpha) - 1`` fixes before it and restarts the average from 0
+    there, which yields the same doubles as the full recurrence.  A capture of
+    any length is therefore smoothed by many tasks, each holding one block.
     """
     k = fold_length(alpha)
     block_rows = max(SEQ_PER_BLOCK, 4 * k)
@@ -136,11 +164,8 @@ def smooth_speed(fixes: DataFrame, alpha: float = SPEED_ALPHA) -> DataFrame:
     tail = (numbered.where((F.col("_fix") - 1) % block_rows >= block_rows - (k - 1))
             .withColumn("_eblk", F.col("_eblk") + 1).withColumn("_halo", F.lit(True)))
     rows = numbered.withColumn("_halo", F.lit(False)).unionByName(tail)
-    w = Window.partitionBy("capture_id", "_eblk").orderBy("_fix").rowsBetween(-(k - 1), Window.currentRow)
-    a, b = F.lit(alpha), F.lit(1.0 - alpha)
-    ema = F.aggregate(F.collect_list("speed_ms").over(w), F.lit(0.0), lambda acc, s: a * s + b * acc)
-    out = rows.withColumn("speed_ema", ema).where(~F.col("_halo"))
-    return out.drop("_fix", "_eblk", "_halo")
+    out_schema = T.StructType([f for f in fixes.schema.fields] + [T.StructField("speed_ema", T.DoubleType())])
+    return rows.groupBy("capture_id", "_eblk").applyInPandas(_ema_block(alpha), out_schema)
 
 
 def smoothed_speed(telemetry: DataFrame, alpha: float = SPEED_ALPHA) -> DataFrame:

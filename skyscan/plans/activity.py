@@ -15,8 +15,8 @@ from skyscan.operators.track import track
 HLL_LG_K = 14  # sketch size 2^14: about 0.8% relative standard error, exact for small counts
 
 
-def _valid_distinct(packets: DataFrame) -> DataFrame:
-    return distinct_packets(valid_packets(packets))
+def _valid_distinct(packets: DataFrame, columns: list[str]) -> DataFrame:
+    return distinct_packets(valid_packets(packets), columns)
 
 
 def wifi_channel_map(packets: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def wifi_channel_map(packets: DataFrame) -> DataFrame:
 
 def capture_activity_minutes(packets: DataFrame) -> DataFrame:
     """Packets, transmitters and strongest signal per capture in one-minute tumbling windows."""
-    v = _valid_distinct(packets).withColumn("minute_start", F.floor(F.col("ts_sec") / 60) * 60)
+    v = _valid_distinct(packets, ["ts_sec", "sourcemac", "signal"]).withColumn("minute_start", F.floor(F.col("ts_sec") / 60) * 60)
     return v.groupBy("capture_id", "minute_start").agg(
         F.count(F.lit(1)).alias("packets"), F.count_distinct("sourcemac").alias("transmitters"),
         F.max("signal").alias("max_signal")).withColumn("minute_start", F.col("minute_start").cast("long"))
@@ -37,7 +37,7 @@ def capture_activity_minutes(packets: DataFrame) -> DataFrame:
 
 def channel_occupancy(packets: DataFrame) -> DataFrame:
     """Transmitters, packets and seconds per capture, band and channel."""
-    v = _valid_distinct(packets).withColumns({"band": wifi_band("frequency"), "channel": wifi_channel("frequency")})
+    v = _valid_distinct(packets, ["ts_sec", "sourcemac", "frequency"]).withColumns({"band": wifi_band("frequency"), "channel": wifi_channel("frequency")})
     return v.groupBy("capture_id", "band", "channel").agg(
         F.count_distinct("sourcemac").alias("transmitters"), F.count(F.lit(1)).alias("packets"),
         F.count_distinct("ts_sec").alias("seconds"))
@@ -45,7 +45,7 @@ def channel_occupancy(packets: DataFrame) -> DataFrame:
 
 def daily_rollup(packets: DataFrame) -> DataFrame:
     """Daily activity by band, with per-day and grand totals (a rollup over day and band)."""
-    v = _valid_distinct(packets).withColumns({"day": utc_date("ts_sec"), "band": wifi_band("frequency")})
+    v = _valid_distinct(packets, ["ts_sec", "sourcemac", "frequency"]).withColumns({"day": utc_date("ts_sec"), "band": wifi_band("frequency")})
     return v.rollup("day", "band").agg(
         F.count_distinct("capture_id").alias("captures"), F.count(F.lit(1)).alias("packets"),
         F.count_distinct("sourcemac").alias("transmitters"))
@@ -64,7 +64,7 @@ def distinct_transmitters_approx(packets: DataFrame, lg_k: int = HLL_LG_K) -> Da
 
 def signal_quantiles_approx(packets: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of each transmitter's signal per capture."""
-    v = _valid_distinct(packets).where(F.col("signal").isNotNull())
+    v = _valid_distinct(packets, ["sourcemac", "signal"]).where(F.col("signal").isNotNull())
     q = F.percentile_approx("signal", [0.5, 0.9], accuracy)
     return v.groupBy("capture_id", "sourcemac").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "capture_id", "sourcemac", "n", F.col("_q")[0].cast("int").alias("p50"),
@@ -77,7 +77,7 @@ def heavy_transmitters_approx(packets: DataFrame, min_share: float = 0.01) -> Da
     Counts are combined on the map side, so the pass is one aggregation plus a
     join with one row per capture; the shares are exact.
     """
-    v = _valid_distinct(packets)
+    v = _valid_distinct(packets, ["sourcemac"])
     per_mac = v.groupBy("capture_id", "sourcemac").agg(F.count(F.lit(1)).alias("_n"))
     totals = per_mac.groupBy("capture_id").agg(F.sum("_n").alias("_total"))
     return (per_mac.join(totals, "capture_id")

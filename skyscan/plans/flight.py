@@ -17,7 +17,7 @@ from skyscan.schemas import SURVEY_COLUMNS
 
 def geotag_packets(packets: DataFrame, telemetry: DataFrame, tolerance_s: float | None = None) -> DataFrame:
     """Each distinct packet with the capture's latest gated fix as of the end of its second."""
-    tagged = geotag(distinct_packets(packets).select("capture_id", "packet_id", "ts_sec"),
+    tagged = geotag(distinct_packets(packets, ["ts_sec"]),
                     gated_fixes(telemetry), tolerance_s)
     return tagged.select("capture_id", "packet_id", "ts_sec", "fix_seq", "fix_ts_ms",
                          "lat_deg", "lon_deg", "alt_m", "heading_deg")
@@ -54,9 +54,9 @@ def flight_survey(packets: DataFrame, devices: DataFrame, telemetry: DataFrame)
 
 def packet_position_drift(packets: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Per capture, how far the rescaled stored packet coordinates lie from the as-of fixes."""
-    pk = (distinct_packets(packets)
-          .where(F.col("ts_sec").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-          .select("capture_id", "packet_id", "ts_sec", "lat", "lon"))
+    pk = distinct_packets(
+        packets.where(F.col("ts_sec").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()),
+        ["ts_sec", "lat", "lon"])
     seconds = pk.select("capture_id", "ts_sec").distinct()
     lookup = fix_per_second(seconds, gated_fixes(telemetry)).where(F.col("fix").isNotNull())
     joined = pk.join(lookup, ["capture_id", "ts_sec"], "inner")

@@ -13,9 +13,9 @@ from skyscan.operators.track import SECONDS_PER_BLOCK, second_block, track
 from skyscan.plans.survey import join_track_signals
 
 
-def valid_distinct(packets: DataFrame) -> DataFrame:
-    """Distinct ``(capture_id, packet_id)`` rows with a time and a transmitter."""
-    return distinct_packets(valid_packets(packets))
+def valid_distinct(packets: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct ``(capture_id, packet_id)`` rows with a time and a transmitter, with ``columns``."""
+    return distinct_packets(valid_packets(packets), columns)
 
 
 def transmitter_stats(packets: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def transmitter_stats(packets: DataFrame) -> DataFrame:
     Aggregation is partial on the map side, so the busiest transmitter of a
     capture reaches the shuffle as one row per task.
     """
-    v = valid_distinct(packets)
+    v = valid_distinct(packets, ["sourcemac", "ts_sec", "frequency", "signal"])
     return v.groupBy("capture_id", "sourcemac").agg(
         F.count(F.lit(1)).alias("packets"),
         F.count_distinct("ts_sec").alias("seconds_heard"),
@@ -40,7 +40,7 @@ def top_transmitters(packets: DataFrame, k: int = 10) -> DataFrame:
     The rank filter lets Spark keep only the top ``k`` per capture in each task
     before the shuffle (window group limit).
     """
-    counts = valid_distinct(packets).groupBy("capture_id", "sourcemac").agg(F.count(F.lit(1)).alias("packets"))
+    counts = valid_distinct(packets, ["sourcemac"]).groupBy("capture_id", "sourcemac").agg(F.count(F.lit(1)).alias("packets"))
     w = Window.partitionBy("capture_id").orderBy(F.desc("packets"), F.asc("sourcemac"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("capture_id", F.col("rank").cast("int"), "sourcemac", "packets"))
@@ -48,7 +48,7 @@ def top_transmitters(packets: DataFrame, k: int = 10) -> DataFrame:
 
 def unnamed_transmitters(packets: DataFrame, devices: DataFrame) -> DataFrame:
     """Transmitters the survey cannot name: no device record, or a record named ``NaN``."""
-    stats = valid_distinct(packets).groupBy("capture_id", "sourcemac").agg(
+    stats = valid_distinct(packets, ["sourcemac", "signal"]).groupBy("capture_id", "sourcemac").agg(
         F.count(F.lit(1)).alias("packets"), F.max("signal").alias("max_signal"))
     names = device_names(devices).select("capture_id", F.col("devmac").alias("sourcemac"), "name")
     joined = stats.join(names, ["capture_id", "sourcemac"], "left")
@@ -59,7 +59,7 @@ def unnamed_transmitters(packets: DataFrame, devices: DataFrame) -> DataFrame:
 
 def cross_capture_transmitters(packets: DataFrame) -> DataFrame:
     """Transmitters heard on at least two flights, over the whole archive."""
-    return (valid_distinct(packets).groupBy("sourcemac").agg(
+    return (valid_distinct(packets, ["sourcemac", "ts_sec"]).groupBy("sourcemac").agg(
         F.count_distinct("capture_id").alias("captures"), F.count(F.lit(1)).alias("packets"),
         F.min("ts_sec").alias("first_ts"), F.max("ts_sec").alias("last_ts"))
         .where(F.col("captures") >= 2))
@@ -86,7 +86,7 @@ def new_transmitters(packets: DataFrame) -> DataFrame:
 
 def multi_frequency_transmitters(packets: DataFrame) -> DataFrame:
     """Transmitters heard on two or more frequencies in one flight."""
-    v = valid_distinct(packets).where(F.col("frequency").isNotNull())
+    v = valid_distinct(packets, ["sourcemac", "frequency"]).where(F.col("frequency").isNotNull())
     return (v.groupBy("capture_id", "sourcemac").agg(
         F.sort_array(F.collect_set("frequency")).alias("frequencies"),
         F.count(F.lit(1)).alias("packets"))

@@ -19,8 +19,8 @@ KEYS = {
 
 
 def landed(raw: DataFrame, table: str) -> DataFrame:
-    """Each distinct row once; rows sharing the table's key are repeats of one record."""
-    return raw.dropDuplicates(KEYS[table])
+    """Each distinct row once; rows sharing the table's key are whole copies of one record."""
+    return raw.distinct()
 
 
 def land_table(spark: SparkSession, source_path: str, target_path: str, table: str) -> DataFrame:

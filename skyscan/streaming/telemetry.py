@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skyscan.functions.nmea import KNOTS_PER_MS
 from skyscan.operators.telemetry import (
-    HEARTBEAT, POSITION_FIELDS, POSITION_MESSAGE, SPEED_ALPHA, UNKNOWN_HEADING,
+    HEARTBEAT, POSITION_FIELDS, POSITION_MESSAGE, SPEED_ALPHA, UNKNOWN_HEADING, ema_step,
 )
 from skyscan.plans.nmea import nmea_sentences
 
@@ -37,6 +37,8 @@ def _sorted_rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 
 def _nmea_state_step(alpha: float):
+    smooth = ema_step(alpha)
+
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (capture,) = key
         gate_open, ema, last_seq = state.get if state.exists else (False, 0.0, None)
@@ -56,7 +58,7 @@ def _nmea_state_step(alpha: float):
                 continue  # malformed: leaves the average unchanged
             lat, lon, rel_alt, hdg, vx, vy = (int(v) for v in fields)
             speed = math.sqrt(vx * vx + vy * vy) / 100.0
-            ema = alpha * speed + (1 - alpha) * ema
+            ema = smooth(ema, speed)
             out.append((capture, last_seq, int(r.ts_ms), lat / 1e7, lon / 1e7, rel_alt / 1000.0,
                         0.0 if hdg == UNKNOWN_HEADING else hdg / 100.0, speed, ema, ema * KNOTS_PER_MS))
         state.update((gate_open, ema, last_seq))
