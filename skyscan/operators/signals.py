@@ -22,23 +22,26 @@ PARTIAL_KEY = ["capture_id", "ts_sec", "sourcemac", "frequency"]
 def survey_partials(packets: DataFrame) -> DataFrame:
     """Valid packets reduced per capture, second, address and frequency, in one aggregation.
 
-    Holds the strongest signal and, for each position column, the struct
-    ``(id, v)`` of the non-null value with the highest ``packet_id``.  Both
+    Holds the strongest signal and, for each position column, the non-null
+    value with the highest ``packet_id`` and that id (fixed-width buffers, so the
+    aggregation is hash-based).  Both
     halves of the survey derive from this table: signals directly, positions by
     a second reduction per second.  The partial results are associative, so
     repeated rows change nothing and late rows only refine them (the same table
     is kept as streaming state).
     """
-    return valid_packets(packets).groupBy(*PARTIAL_KEY).agg(
+    valid = valid_packets(packets)
+    seen = {c: F.when(F.col(c).isNotNull(), F.col("packet_id")) for c in POSITION}
+    return valid.groupBy(*PARTIAL_KEY).agg(
         F.max("signal").alias("signal"),
-        *[F.max_by(F.struct(F.col("packet_id").alias("id"), F.col(c).alias("v")),
-                   F.when(F.col(c).isNotNull(), F.col("packet_id"))).alias(f"_{c}") for c in POSITION])
+        *[F.max_by(c, seen[c]).alias(f"_{c}") for c in POSITION],
+        *[F.max(seen[c]).alias(f"_{c}_id") for c in POSITION])
 
 
 def positions_from_partials(partials: DataFrame) -> DataFrame:
     """Per capture and second, the last non-null value of each position column (by packet id)."""
     return partials.groupBy("capture_id", "ts_sec").agg(
-        *[F.max_by(F.col(f"_{c}.v"), F.col(f"_{c}.id")).alias(c) for c in POSITION])
+        *[F.max_by(f"_{c}", f"_{c}_id").alias(c) for c in POSITION])
 
 
 def label_partials(partials: DataFrame, names: DataFrame) -> DataFrame:
