@@ -147,3 +147,18 @@ def test_csv_matches_pivot(spark, sf001):
                 v = wide.loc[sec, label] if label in wide.columns else None
                 want = "" if v is None or pd.isna(v) else str(int(v))
                 assert field == want
+
+
+def test_exports_write_or_fail_cleanly(spark, example, scratch):
+    from skyscan.plans.survey import export_signal_survey, export_survey_csv
+    p, d = example
+    export_signal_survey(p, d, f"{scratch}/survey")
+    assert spark.read.parquet(f"{scratch}/survey").count() == 3
+    export_survey_csv(p, d, f"{scratch}/csv")
+    assert read_text_lines(spark, f"{scratch}/csv", "\n").count() == 4
+    invalid = p.where("sourcemac IS NULL")
+    with pytest.raises(ValueError):
+        export_signal_survey(invalid, d, f"{scratch}/none")
+    with pytest.raises(ValueError):
+        export_survey_csv(invalid, d, f"{scratch}/none")
+    assert not os.path.exists(f"{scratch}/none")
