@@ -77,8 +77,3 @@ def signal_label(name, mac, freq_khz) -> Column:
         mhz_text(freq_khz),
         F.lit("MHz)"),
     )
-
-
-def mac_of_label(label) -> Column:
-    """The transmitter address inside a label (the last ``[...]`` group)."""
-    return F.regexp_extract(_col(label), r"\[([^\[\]]*)\]  @ CH[^ ]* \([^()]*MHz\)$", 1)

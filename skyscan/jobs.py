@@ -20,7 +20,6 @@ from skyscan.operators import telemetry as _telemetry
 from skyscan.operators import track as _track
 from skyscan.plans import activity as _activity
 from skyscan.plans import flight as _flight
-from skyscan.plans import maintenance as _maintenance
 from skyscan.plans import models as _models
 from skyscan.plans import nmea as _nmea
 from skyscan.plans import quality as _quality

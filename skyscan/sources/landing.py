@@ -11,21 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skyscan.sources.sinks import write_partitioned
 from skyscan.sources.tables import read_table
 
-KEYS = {
-    "packets": ["capture_id", "packet_id"],
-    "devices": ["capture_id", "device_id"],
-    "telemetry": ["capture_id", "seq"],
-}
-
-
-def landed(raw: DataFrame, table: str) -> DataFrame:
-    """Each distinct row once; rows sharing the table's key are whole copies of one record."""
+def landed(raw: DataFrame) -> DataFrame:
+    """Each distinct row once; rows sharing a table's key are whole copies of one record."""
     return raw.distinct()
 
 
 def land_table(spark: SparkSession, source_path: str, target_path: str, table: str) -> DataFrame:
     """Read raw files with the declared schema, drop repeats and write partitioned by capture."""
-    rows = landed(read_table(spark, source_path, table), table)
+    rows = landed(read_table(spark, source_path, table))
     write_partitioned(rows, target_path)
     return read_table(spark, target_path, table)
 
