@@ -428,3 +428,17 @@ def peak_signal_watermarked_stream(spark, folder):
                                          f"{out}/_checkpoint")
     q.awaitTermination()
     return _pstream.read_epoch_table(spark, f"{out}/rows", ["capture_id", "ts_sec", "label", "signal"])
+
+
+def geotag_stream(spark, folder):
+    from skyscan.streaming.geotag import GEOTAG_COLUMNS, geotag_stream as tag
+    out = work_dir(spark, "geotag_stream")
+    tagged = tag(_stream(spark, folder, "packets"), _stream(spark, folder, "telemetry"))
+    q = _tstream.start_parquet_append(tagged, f"{out}/rows", f"{out}/_checkpoint")
+    q.awaitTermination()
+    return _pstream.read_epoch_table(spark, f"{out}/rows", GEOTAG_COLUMNS)
+
+
+def capture_inventory(spark, folder):
+    f, p, d, t = _load(spark, folder, "capture_files", "packets", "devices", "telemetry")
+    return _quality.capture_inventory(f, p, d, t)

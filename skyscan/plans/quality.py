@@ -139,3 +139,26 @@ def speed_per_second(telemetry: DataFrame) -> DataFrame:
     return fixes.groupBy("capture_id", F.floor(F.col("ts_ms") / 1000).cast("long").alias("ts")).agg(
         F.count(F.lit(1)).alias("fixes"), F.max_by("speed_ema", "seq").alias("speed_ema"),
         F.max_by("knots", "seq").alias("knots"), F.max("speed_ms").alias("max_speed_ms"))
+
+
+def capture_inventory(capture_files: DataFrame, packets: DataFrame, devices: DataFrame,
+                      telemetry: DataFrame) -> DataFrame:
+    """Per discovered capture file: its host and size, and what the landed tables hold for it.
+
+    Lists every non-empty ``.kismet`` file with its valid packets, device
+    records, telemetry messages and the first and last valid packet second, so
+    files whose data never landed (or landed without telemetry) stand out.
+    """
+    from skyscan.sources.captures import list_captures
+    files = list_captures(capture_files)
+    pk = valid_packets(packets).groupBy("capture_id").agg(
+        F.count_distinct("packet_id").alias("valid_packets"), F.min("ts_sec").alias("first_ts"),
+        F.max("ts_sec").alias("last_ts"))
+    dv = devices.groupBy("capture_id").agg(F.count_distinct("device_id").alias("device_records"))
+    tm = telemetry.groupBy("capture_id").agg(F.count_distinct("seq").alias("telemetry_messages"))
+    out = files.join(pk, "capture_id", "left").join(dv, "capture_id", "left").join(tm, "capture_id", "left")
+    return out.select(
+        "capture_id", "path", "host", "length",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["valid_packets", "device_records",
+                                                                  "telemetry_messages"]],
+        "first_ts", "last_ts")

@@ -135,3 +135,24 @@ def test_paced_replay_keeps_every_row(spark, small, scratch):
     got = spark.read.schema(t.schema).parquet(out)
     want = t.where(F.col("msg_type") == "GLOBAL_POSITION_INT")
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_geotag_stream_matches_batch_as_of(spark, small, scratch):
+    from skyscan.operators.asof import geotag
+    from skyscan.operators.telemetry import decode_positions
+    from skyscan.streaming.geotag import GEOTAG_COLUMNS, geotag_stream
+    p, t = load(spark, small, "packets", "telemetry")
+    os.makedirs(f"{scratch}/p/in")
+    os.makedirs(f"{scratch}/t/in")
+    _land_files(p, f"{scratch}/p", 2)
+    _land_files(t, f"{scratch}/t", 2, "seq")
+    out = f"{scratch}/rows"
+    tagged = geotag_stream(_stream(spark, f"{scratch}/p", "packets"), _stream(spark, f"{scratch}/t", "telemetry"))
+    ts.start_parquet_append(tagged, out, f"{scratch}/ck").awaitTermination()
+    got = ps.read_epoch_table(spark, out, GEOTAG_COLUMNS)
+    assert got.groupBy("capture_id", "packet_id").count().where("count > 1").isEmpty()
+    fixes = decode_positions(t).select("capture_id", "seq", "ts_ms", "lat_deg", "lon_deg", "alt_m", "heading_deg")
+    batch = geotag(p.where("ts_sec IS NOT NULL").select("capture_id", "packet_id", "ts_sec").distinct(), fixes,
+                   tolerance_s=10).select(*GEOTAG_COLUMNS)
+    assert got.count() > 0.5 * batch.count()
+    assert got.exceptAll(batch).isEmpty()
