@@ -28,16 +28,21 @@ def blob_text(blob) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def _wrapped(text: Column) -> Column:
-    # Wrapping in brackets makes trailing text after the object a parse error
-    # (the variant parser otherwise stops at the closing brace).
+def parsed_blob(blob) -> Column:
+    """The blob parsed as a variant array holding it (``[<blob>]``), or null when not strict JSON.
+
+    Wrapping in brackets makes trailing text after the object a parse error
+    (the variant parser otherwise stops at the closing brace).  Compute it once
+    per record and pass it to the functions below, so a blob is parsed once.
+    """
+    text = _col(blob).cast("string")
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
-def blob_problem(blob) -> Column:
+def blob_problem(blob, parsed=None) -> Column:
     """Why a blob is not one strict JSON object; null when it is."""
     text = _col(blob).cast("string")
-    wrapped = _wrapped(text)
+    wrapped = parsed_blob(blob) if parsed is None else _col(parsed)
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     kind = F.schema_of_variant(first)
@@ -47,17 +52,17 @@ def blob_problem(blob) -> Column:
         .when(F.trim(text) == F.lit(""), F.lit("blob is empty"))
         .when(wrapped.isNull(), F.lit("blob is not strict JSON (truncated, single-quoted or trailing text)"))
         .when(F.size(items) != 1, F.lit("blob holds more than one JSON value"))
-        .when(~kind.startswith("OBJECT"), F.concat(F.lit("blob is a JSON "), F.lower(F.split(kind, "<")[0]), F.lit(", not an object")))
+        .when(~kind.startswith("OBJECT"), F.concat(F.lit("blob is a JSON "), F.lower(F.split(kind, "<")[0]),
+                                                   F.lit(", not an object")))
     )
 
 
-def device_name(blob) -> Column:
+def device_name(blob, parsed=None) -> Column:
     """The record's network name, ``NaN`` when missing, empty, not a string or unreadable."""
-    text = _col(blob).cast("string")
-    wrapped = _wrapped(text)
+    wrapped = parsed_blob(blob) if parsed is None else _col(parsed)
     path = "$[0]['" + NAME_KEY + "']"
     value = F.try_variant_get(wrapped, path, "variant")
     is_string = F.schema_of_variant(value) == F.lit("STRING")
     name = F.try_variant_get(wrapped, path, "string")
-    usable = blob_problem(blob).isNull() & is_string & (name != F.lit(""))
+    usable = blob_problem(blob, wrapped).isNull() & is_string & (name != F.lit(""))
     return F.when(usable, name).otherwise(F.lit(MISSING_NAME))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyscan.functions.devices import blob_problem, device_name
+from skyscan.functions.devices import blob_problem, device_name, parsed_blob
 
 KEY = ["capture_id", "device_id"]
 
 
 def record_names(devices: DataFrame) -> DataFrame:
     """Each record's name (``NaN`` for unusable blobs); records without an address are dropped."""
-    return (devices.where(F.col("devmac").isNotNull())
-            .select("capture_id", "device_id", "devmac", device_name("device").alias("name")))
+    parsed = (devices.where(F.col("devmac").isNotNull())
+              .select("capture_id", "device_id", "devmac", "device", parsed_blob("device").alias("_v")))
+    return parsed.select("capture_id", "device_id", "devmac", device_name("device", "_v").alias("name"))
 
 
 def device_names(devices: DataFrame) -> DataFrame:
@@ -39,6 +40,7 @@ def device_name_conflicts(devices: DataFrame) -> DataFrame:
 
 def device_blob_quarantine(devices: DataFrame) -> DataFrame:
     """Records whose blob is not one strict JSON object, with the fault."""
-    return (devices.select("capture_id", "device_id", "devmac", blob_problem("device").alias("problem"))
+    parsed = devices.select("capture_id", "device_id", "devmac", "device", parsed_blob("device").alias("_v"))
+    return (parsed.select("capture_id", "device_id", "devmac", blob_problem("device", "_v").alias("problem"))
             .where(F.col("problem").isNotNull())
             .distinct())
