@@ -23,6 +23,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def to_knots(speed_ms) -> Column:
+    """Metres per second to knots with the bridge's constant."""
+    return _col(speed_ms) * F.lit(KNOTS_PER_MS)
+
+
 def decimal_text(x, decimals: int) -> Column:
     """``x`` rounded to ``decimals`` digits, ties to even on the binary value."""
     pattern = "0." + "0" * decimals if decimals else "0"

@@ -96,3 +96,23 @@ def signal_matrix(peaks: DataFrame) -> DataFrame:
     """One row per capture and second with a map from each label heard to its peak signal."""
     return (peaks.groupBy("capture_id", "ts_sec")
             .agg(F.map_from_entries(F.collect_list(F.struct("label", "signal"))).alias("signals")))
+
+
+def signal_matrix_wide(peaks: DataFrame, catalog: DataFrame, capture_id: str, max_labels: int = 10000) -> DataFrame:
+    """One capture's signals as a wide table: ``ts_sec`` then one column per label in rank order.
+
+    Labels are arbitrary text (dots, backticks, case variants), so the pivot runs
+    on the integer rank with an explicit value list and the label names are
+    applied last with ``toDF``.  Only the label list of this capture reaches the
+    driver, and it is refused above ``max_labels`` columns; use the map form of
+    ``signal_matrix`` or the CSV records for bulk export.
+    """
+    labels = (catalog.where(F.col("capture_id") == capture_id).select("rank", "label")
+              .orderBy("rank").limit(max_labels + 1).collect())
+    if len(labels) > max_labels:
+        raise ValueError(f"capture {capture_id} has more than {max_labels} labels")
+    ranked = (peaks.where(F.col("capture_id") == capture_id)
+              .join(catalog.where(F.col("capture_id") == capture_id).select("capture_id", "label", "rank"),
+                    ["capture_id", "label"]))
+    wide = ranked.groupBy("ts_sec").pivot("rank", [r.rank for r in labels]).agg(F.max("signal"))
+    return wide.toDF("ts_sec", *[r.label for r in labels])

@@ -170,7 +170,7 @@ def smooth_speed(fixes: DataFrame, alpha: float = SPEED_ALPHA) -> DataFrame:
 
 def smoothed_speed(telemetry: DataFrame, alpha: float = SPEED_ALPHA) -> DataFrame:
     """Gated fixes with the smoothed speed and its value in knots."""
-    from skyscan.functions.nmea import KNOTS_PER_MS
+    from skyscan.functions.nmea import to_knots
     fixes = smooth_speed(gated_fixes(telemetry), alpha)
-    return fixes.withColumn("knots", F.col("speed_ema") * F.lit(KNOTS_PER_MS)).select(
+    return fixes.withColumn("knots", to_knots("speed_ema")).select(
         *FIX_COLUMNS[:-1], "speed_ms", "speed_ema", "knots")

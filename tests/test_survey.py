@@ -162,3 +162,13 @@ def test_exports_write_or_fail_cleanly(spark, example, scratch):
     with pytest.raises(ValueError):
         export_survey_csv(invalid, d, f"{scratch}/none")
     assert not os.path.exists(f"{scratch}/none")
+
+
+def test_wide_matrix_of_one_capture(spark, example):
+    from skyscan.operators.signals import signal_matrix_wide
+    p, d = example
+    names = device_names(d)
+    wide = signal_matrix_wide(peak_signal(p, names), label_catalog(p, names), "cap")
+    assert wide.columns == ["ts_sec", LB, LA, LC]
+    rows = {r[0]: tuple(r[1:]) for r in wide.collect()}
+    assert rows == {1704067199: (-70, None, None), 1704067200: (None, -50, None), 1704067203: (None, None, -80)}
