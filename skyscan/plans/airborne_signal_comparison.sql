@@ -1,4 +1,4 @@
--- airborne_signal_comparison: reference result for DuckDB over the landed tables.
+-- airborne_signal_comparison: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH valid AS (SELECT * FROM packets WHERE ts_sec IS NOT NULL AND sourcemac IS NOT NULL),
 dt AS (SELECT DISTINCT * FROM telemetry),
 gate AS (SELECT capture_id, min(seq) AS hb FROM telemetry WHERE msg_type = 'HEARTBEAT' GROUP BY capture_id),

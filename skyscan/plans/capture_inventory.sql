@@ -1,4 +1,4 @@
--- capture_inventory: reference result for DuckDB over the landed tables.
+-- capture_inventory: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH files AS (
     SELECT regexp_extract(path, '([^/]*)\.kismet$', 1) AS capture_id, path, host, length
     FROM capture_files WHERE suffix(path, '.kismet') AND length > 0

@@ -1,4 +1,4 @@
--- capture_summary: reference result for DuckDB over the landed tables.
+-- capture_summary: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH valid AS (SELECT * FROM packets WHERE ts_sec IS NOT NULL AND sourcemac IS NOT NULL),
 caps AS (SELECT capture_id FROM packets UNION SELECT capture_id FROM devices),
 pk AS (SELECT capture_id, count(DISTINCT packet_id) AS vp, count(DISTINCT ts_sec) AS rows_,

@@ -1,4 +1,4 @@
--- channel_occupancy: reference result for DuckDB over the landed tables.
+-- channel_occupancy: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH valid AS (SELECT * FROM packets WHERE ts_sec IS NOT NULL AND sourcemac IS NOT NULL), vd AS (SELECT DISTINCT * FROM valid)
 SELECT capture_id, CASE WHEN frequency BETWEEN 2412000 AND 2472000 THEN '2.4'
             WHEN frequency BETWEEN 5180000 AND 5825000 THEN '5'

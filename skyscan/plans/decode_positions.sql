@@ -1,4 +1,4 @@
--- decode_positions: reference result for DuckDB over the landed tables.
+-- decode_positions: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH dt AS (SELECT DISTINCT * FROM telemetry)
 SELECT capture_id, seq, ts_ms, lat / 1e7 AS lat_deg, lon / 1e7 AS lon_deg, relative_alt / 1000.0e0 AS alt_m,
            CASE WHEN hdg = 65535 THEN 0.0e0 ELSE hdg / 100.0e0 END AS heading_deg,

@@ -1,4 +1,4 @@
--- flight_segments: reference result for DuckDB over the landed tables.
+-- flight_segments: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH dt AS (SELECT DISTINCT * FROM telemetry),
 ff AS (
     SELECT capture_id, seq, ts_ms, lat / 1e7 AS lat_deg, lon / 1e7 AS lon_deg, relative_alt / 1000.0e0 AS alt_m,

@@ -1,4 +1,4 @@
--- geotag_packets: reference result for DuckDB over the landed tables.
+-- geotag_packets: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH dt AS (SELECT DISTINCT * FROM telemetry),
 gate AS (SELECT capture_id, min(seq) AS hb FROM telemetry WHERE msg_type = 'HEARTBEAT' GROUP BY capture_id),
 fixes AS (

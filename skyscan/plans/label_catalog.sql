@@ -1,4 +1,4 @@
--- label_catalog: reference result for DuckDB over the landed tables.
+-- label_catalog: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH valid AS (SELECT * FROM packets WHERE ts_sec IS NOT NULL AND sourcemac IS NOT NULL),
 rec AS (
     SELECT capture_id, device_id, devmac, try(decode(device)) AS txt

@@ -1,2 +1,2 @@
--- land_devices: reference result for DuckDB over the landed tables.
+-- land_devices: the expected rows, stated in DuckDB SQL over the landed tables.
 SELECT DISTINCT * FROM devices

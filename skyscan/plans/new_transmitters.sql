@@ -1,4 +1,4 @@
--- new_transmitters: reference result for DuckDB over the landed tables.
+-- new_transmitters: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH valid AS (SELECT * FROM packets WHERE ts_sec IS NOT NULL AND sourcemac IS NOT NULL),
 st AS (SELECT capture_id, min(ts_sec) AS start FROM valid GROUP BY capture_id),
 f AS (SELECT capture_id, sourcemac, min(ts_sec) AS first_ts FROM valid GROUP BY ALL),

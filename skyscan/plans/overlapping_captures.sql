@@ -1,4 +1,4 @@
--- overlapping_captures: reference result for DuckDB over the landed tables.
+-- overlapping_captures: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH valid AS (SELECT * FROM packets WHERE ts_sec IS NOT NULL AND sourcemac IS NOT NULL),
 sp AS (SELECT capture_id, min(ts_sec) AS lo, max(ts_sec) AS hi FROM valid GROUP BY capture_id),
 m AS (SELECT DISTINCT capture_id, sourcemac FROM valid),

@@ -1,2 +1,2 @@
--- paced_telemetry_replay: reference result for DuckDB over the landed tables.
+-- paced_telemetry_replay: the expected rows, stated in DuckDB SQL over the landed tables.
 SELECT * FROM telemetry WHERE msg_type = 'GLOBAL_POSITION_INT'

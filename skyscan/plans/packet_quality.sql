@@ -1,4 +1,4 @@
--- packet_quality: reference result for DuckDB over the landed tables.
+-- packet_quality: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH raw AS (SELECT capture_id, count(*) AS n FROM packets GROUP BY capture_id),
 d AS (SELECT DISTINCT * FROM packets),
 x AS (SELECT *, max(ts_sec) OVER (PARTITION BY capture_id ORDER BY packet_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb FROM d)

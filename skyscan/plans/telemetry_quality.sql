@@ -1,4 +1,4 @@
--- telemetry_quality: reference result for DuckDB over the landed tables.
+-- telemetry_quality: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH raw AS (SELECT capture_id, count(*) AS n FROM telemetry GROUP BY capture_id),
 dt AS (SELECT DISTINCT * FROM telemetry), gate AS (SELECT capture_id, min(seq) AS hb FROM telemetry WHERE msg_type = 'HEARTBEAT' GROUP BY capture_id),
 x AS (SELECT dt.*, gate.hb, lag(ts_ms) OVER (PARTITION BY capture_id ORDER BY seq) AS prev_ts FROM dt LEFT JOIN gate USING (capture_id))

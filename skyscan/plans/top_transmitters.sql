@@ -1,4 +1,4 @@
--- top_transmitters: reference result for DuckDB over the landed tables.
+-- top_transmitters: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH valid AS (SELECT * FROM packets WHERE ts_sec IS NOT NULL AND sourcemac IS NOT NULL), vd AS (SELECT DISTINCT * FROM valid),
 c AS (SELECT capture_id, sourcemac, count(*) AS packets FROM vd GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY capture_id ORDER BY packets DESC, sourcemac COLLATE "binary") AS rank FROM c)

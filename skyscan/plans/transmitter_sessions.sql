@@ -1,4 +1,4 @@
--- transmitter_sessions: reference result for DuckDB over the landed tables.
+-- transmitter_sessions: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH valid AS (SELECT * FROM packets WHERE ts_sec IS NOT NULL AND sourcemac IS NOT NULL),
 s AS (SELECT capture_id, sourcemac, ts_sec, count(DISTINCT packet_id) AS n FROM valid GROUP BY ALL),
 x AS (SELECT *, lag(ts_sec) OVER (PARTITION BY capture_id, sourcemac ORDER BY ts_sec) AS p FROM s),

@@ -1,4 +1,4 @@
--- unnamed_transmitters: reference result for DuckDB over the landed tables.
+-- unnamed_transmitters: the expected rows, stated in DuckDB SQL over the landed tables.
 WITH valid AS (SELECT * FROM packets WHERE ts_sec IS NOT NULL AND sourcemac IS NOT NULL), vd AS (SELECT DISTINCT * FROM valid), rec AS (
     SELECT capture_id, device_id, devmac, try(decode(device)) AS txt
     FROM devices WHERE devmac IS NOT NULL
