@@ -165,6 +165,11 @@ def smooth_speed(fixes: DataFrame, alpha: float = SPEED_ALPHA) -> DataFrame:
             .withColumn("_eblk", F.col("_eblk") + 1).withColumn("_halo", F.lit(True)))
     rows = numbered.withColumn("_halo", F.lit(False)).unionByName(tail)
     out_schema = T.StructType([f for f in fixes.schema.fields] + [T.StructField("speed_ema", T.DoubleType())])
+    # An explicit partition count keeps the blocks spread over tasks: the
+    # Python loop and the text formatting after it are CPU-bound, and adaptive
+    # execution would otherwise merge small shuffle outputs into one task.
+    parts = int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(parts, "capture_id", "_eblk")
     return rows.groupBy("capture_id", "_eblk").applyInPandas(_ema_block(alpha), out_schema)
 
 
