@@ -3,7 +3,11 @@
 Both inputs carry an event-time watermark.  Packets are joined to the fixes of
 their capture whose time lies within ``tolerance_s`` before the end of the
 packet's second (a left outer join with a time-range condition, so Spark can
-drop old state), and an append-mode aggregation keeps the latest fix per packet
+drop old state).  The join also matches on a time bucket as wide as the
+tolerance: a fix lies in one bucket and a packet's range touches at most two,
+so each packet is compared only with the fixes of nearby seconds, never with
+every fix of its capture, and a long or busy capture spreads over many join
+keys.  An append-mode aggregation then keeps the latest fix per packet
 (``ts_ms``, then ``seq``).  A packet is emitted once, after the watermark has
 passed its second; repeated copies that arrive before then are merged, and a
 packet without a fix in range is emitted with null fix columns.  Fixes are the
@@ -25,16 +29,22 @@ GEOTAG_COLUMNS = ["capture_id", "packet_id", "ts_sec", "fix_seq", "fix_ts_ms", "
 def geotag_stream(packet_stream: DataFrame, telemetry_stream: DataFrame, tolerance_s: int = 10,
                   delay: str = "30 seconds") -> DataFrame:
     """Append-only stream of geotagged packets (``GEOTAG_COLUMNS``)."""
+    bucket_ms = F.lit(max(int(tolerance_s), 1) * 1000)
+    first_ms = F.col("ts_sec") * 1000 - int(tolerance_s) * 1000 + 999
+    last_ms = F.col("ts_sec") * 1000 + 999
     p = (packet_stream.where(F.col("ts_sec").isNotNull())
          .select(F.col("capture_id").alias("p_capture"), "packet_id", "ts_sec",
-                 F.timestamp_seconds("ts_sec").alias("p_time"))
+                 F.timestamp_seconds("ts_sec").alias("p_time"),
+                 F.explode(F.sequence(F.floor(first_ms / bucket_ms), F.floor(last_ms / bucket_ms)))
+                 .alias("p_bucket"))
          .withWatermark("p_time", delay))
     f = (decode(position_messages(telemetry_stream).where(well_formed()))
          .select(F.col("capture_id").alias("f_capture"), F.col("seq").alias("fix_seq"),
                  F.col("ts_ms").alias("fix_ts_ms"), "lat_deg", "lon_deg", "alt_m", "heading_deg",
-                 F.timestamp_millis("ts_ms").alias("f_time"))
+                 F.timestamp_millis("ts_ms").alias("f_time"),
+                 F.floor(F.col("ts_ms") / bucket_ms).alias("f_bucket"))
          .withWatermark("f_time", delay))
-    cond = ((F.col("p_capture") == F.col("f_capture"))
+    cond = ((F.col("p_capture") == F.col("f_capture")) & (F.col("p_bucket") == F.col("f_bucket"))
             & (F.col("f_time") <= F.col("p_time") + F.expr("INTERVAL 999 MILLISECONDS"))
             & (F.col("f_time") >= F.col("p_time") - F.expr(f"INTERVAL {int(tolerance_s)} SECONDS")
                + F.expr("INTERVAL 999 MILLISECONDS")))
