@@ -283,6 +283,11 @@ def transmitter_sessions(spark, folder):
     return _tx.transmitter_sessions(_one(spark, folder, "packets"))
 
 
+def co_visibility_components(spark, folder):
+    from skyscan.plans.covisibility import co_visibility_components as components
+    return components(_one(spark, folder, "packets"))
+
+
 def transmitter_strongest_position(spark, folder):
     p, d = _load(spark, folder, "packets", "devices")
     return _tx.transmitter_strongest_position(p, d)
