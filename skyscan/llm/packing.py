@@ -57,12 +57,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
                 for length in cut(len(ids) // 4, capacity):
                     out.append((doc, start, length, len(ids) // 4, ids[4 * start:4 * (start + length)]))
                     start += length
-            yield pd.DataFrame(out, columns=["id", "start", "length", "doc_tokens", "ids"]).astype({"id": batch["_id"].dtype})
+            yield pd.DataFrame(out, columns=["id", "start", "length", "doc_tokens", "ids"])
 
     kind = dict(docs.dtypes)[id_col]
-    light = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    return light.mapInPandas(pieces, f"id {kind}, start long, length long, doc_tokens long, ids binary").withColumnRenamed(
-        "id", id_col)
+    # As text, ids keep their exact value in pandas even where some are null.
+    light = docs.select(F.col(id_col).cast("string").alias("_id"), F.col(text_col).alias("_text"))
+    return light.mapInPandas(pieces, "id string, start long, length long, doc_tokens long, ids binary").select(
+        F.col("id").cast(kind).alias(id_col), "start", "length", "doc_tokens", "ids")
 
 
 @lru_cache(maxsize=1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from skyscan.llm import language, packing, toxicity
+from skyscan.llm import decontamination, language, near_duplicates, packing, toxicity
 from skyscan.llm.common import held_out_bucket, read
 from skyscan.llm.lines import dedup_lines
 from skyscan.llm.secret_scan import find_secrets
@@ -63,3 +63,13 @@ def packing_digest(docs):
     pieces = packing.tokenized_pieces(docs, packing.default_tokenizer()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(pieces)
+
+
+def benchmark_leaks(spark, folder):
+    """Every document that contains a benchmark item, with the share of the item's shingles found."""
+    return decontamination.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def near_duplicate_classes(spark, folder):
+    """Every document with the smallest id among its exact and near copies."""
+    return near_duplicates.duplicate_classes(read(spark, folder, "documents")).select("doc_id", "class_id")
