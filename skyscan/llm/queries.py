@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from skyscan.llm import decontamination, language, near_duplicates, packing, toxicity
 from skyscan.llm.common import held_out_bucket, read
 from skyscan.llm.lines import dedup_lines
+from skyscan.llm.main_text import main_text
 from skyscan.llm.secret_scan import find_secrets
 from skyscan.llm.shards import balanced_shards
 
@@ -73,3 +74,9 @@ def benchmark_leaks(spark, folder):
 def near_duplicate_classes(spark, folder):
     """Every document with the smallest id among its exact and near copies."""
     return near_duplicates.duplicate_classes(read(spark, folder, "documents")).select("doc_id", "class_id")
+
+
+def page_texts(spark, folder):
+    """The main text of every web page."""
+    return main_text(read(spark, folder, "pages")).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
