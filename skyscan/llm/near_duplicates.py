@@ -113,7 +113,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
 
 def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """``id_col, text_hash, class_id`` for every row of ``docs``, ``class_id`` being the class's smallest id.
+    """``id_col, text_hash, class_id, stays`` for every row of ``docs``.
+
+    ``class_id`` is the smallest id of the class; ``stays`` marks one text of it, the
+    smallest id's (of several, the one with the smallest hash).
 
     Two texts are linked if an alignment matches at least ``at_least`` of the longer
     one's words.  Defined cases: equal texts are always one class, null counting as
@@ -166,5 +169,23 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
         of_text = of_text.join(components, "node", "left").select(
             "h1", "h2", F.coalesce("component", "node").alias("node"))
     rows = hashed.select("id", "h1", "h2").join(of_text, ["h1", "h2"])
-    names = rows.groupBy("node").agg(F.min("id").alias("class_id"))
-    return rows.join(names, "node").select(F.col("id").alias(id_col), F.col("h1").alias("text_hash"), "class_id")
+    order = F.struct(F.col("id").isNull(), "id", F.col("h1"))
+    names = rows.groupBy("node").agg(F.min(order).alias("first"))
+    return rows.join(names, "node").select(
+        F.col("id").alias(id_col), F.col("h1").alias("text_hash"), F.col("first.id").alias("class_id"),
+        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("h1") == F.col("first.h1"))).alias("stays"))
+
+
+def drop_near_duplicates(docs: DataFrame, at_least: float = SIMILARITY, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """``docs`` with one row left of every class of near duplicates; its columns are unchanged."""
+    classes = duplicate_classes(docs, at_least, id_col, text_col)
+    kept = written(classes.where("stays").groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.count(F.lit(1)).alias("_rows")), "kept")
+
+    def of(rows: DataFrame) -> DataFrame:
+        same_text = F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == rows["_hash"]
+        return docs.join(rows, docs[id_col].eqNullSafe(rows["_id"]) & same_text)
+
+    repeated = of(kept.where("_rows > 1")).dropDuplicates(["_id", "_hash"])
+    return of(kept.where("_rows = 1")).union(repeated).drop("_id", "_hash", "_rows")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from skyscan.llm import decontamination, language, near_duplicates, packing, toxicity
+from skyscan.llm import decontamination, language, near_duplicates, packing, toxicity, vector_search
 from skyscan.llm.common import held_out_bucket, read
 from skyscan.llm.lines import dedup_lines
 from skyscan.llm.main_text import main_text
@@ -80,3 +80,8 @@ def page_texts(spark, folder):
     """The main text of every web page."""
     return main_text(read(spark, folder, "pages")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark, folder):
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    return vector_search.nearest_vectors(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
