@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyscan.llm.common import written
+
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -48,9 +50,10 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_col:
              .select(F.col(id_col).alias("_id"), F.explode(long_lines).alias("_line"))
              .select("_id", F.col("_line.pos").alias("_pos"), F.xxhash64(key).alias("_h1"),
                      F.xxhash64(key, F.lit(1)).alias("_h2")))
-    common = (lines.select("_h1", "_h2", "_id").distinct()
-              .groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_keeper"))
-              .where(F.col("_docs") >= min_docs))
+    # Written, because a join with a table can be split at a very common line; one with an aggregation cannot.
+    common = written(lines.select("_h1", "_h2", "_id").distinct()
+                     .groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_keeper"))
+                     .where(F.col("_docs") >= min_docs), "common-lines")
     dropped = (lines.join(common, ["_h1", "_h2"]).where(F.col("_id") != F.col("_keeper"))
                .groupBy("_id").agg(F.collect_set("_pos").alias("_drop")))
     whole = docs.drop("n_lines", "n_dropped").withColumn("_lines", split_lines(F.col(text_col)))

@@ -138,7 +138,8 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
     nodes = written(sketched.groupBy("h1", "h2").agg(F.first("words").alias("words"), F.first("sketches").alias("sketches"))
                     .withColumn("node", F.monotonically_increasing_id()), "texts")
     members = nodes.select(F.explode("sketches").alias("bucket"), "node", "words")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    # Written, because a join with a table can be split at a very busy bucket; one with an aggregation cannot.
+    shared = written(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "shared")
     members = written(members.join(shared, "bucket"), "buckets")
     near = nodes.join(members.select("node").distinct(), "node").select("node", "h1", "h2")
     texts = written(hashed.select("h1", "h2", "text").join(near, ["h1", "h2"]).groupBy("node").agg(
@@ -149,8 +150,8 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
     while True:
         placed = members.withColumn("component", F.col("node")) if components is None else members.join(
             components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        leaders = placed.groupBy("bucket").agg(F.min_by(
-            F.struct("node", "words", "component"), F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("leader"))
+        leaders = written(placed.groupBy("bucket").agg(F.min_by(
+            F.struct("node", "words", "component"), F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("leader")), "leaders")
         fewer, more = F.least("words", "leader.words"), F.greatest("words", "leader.words")
         pairs = (placed.join(leaders, "bucket")
                  .where((F.col("component") != F.col("leader.component")) & (fewer >= at_least * more - 1e-9))
