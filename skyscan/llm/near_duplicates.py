@@ -145,33 +145,33 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
     texts = written(hashed.select("h1", "h2", "text").join(near, ["h1", "h2"]).groupBy("node").agg(
         F.first("text").alias("text")), "candidates")
 
-    links = tried = components = None
-    turn = 0
-    while True:
-        placed = members.withColumn("component", F.col("node")) if components is None else members.join(
-            components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        leaders = written(placed.groupBy("bucket").agg(F.min_by(
-            F.struct("node", "words", "component"), F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("leader")), "leaders")
-        fewer, more = F.least("words", "leader.words"), F.greatest("words", "leader.words")
-        pairs = (placed.join(leaders, "bucket")
-                 .where((F.col("component") != F.col("leader.component")) & (fewer >= at_least * more - 1e-9))
-                 .select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
-        pairs = written(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = written(_verified(pairs, texts, at_least), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        tried = pairs if tried is None else tried.union(pairs)
-        components = connected_components(links)
-        turn += 1
-
+    order = F.struct(F.xxhash64("node"), F.col("node"))
+    leaders = written(members.groupBy("bucket").agg(*[
+        pick(F.struct("node", "words"), order).alias(name) for name, pick in (("first", F.min_by), ("last", F.max_by))])
+        .select("bucket", F.explode(F.array_distinct(F.array("first", "last"))).alias("leader")), "leaders")
+    fewer, more = F.least("words", "leader.words"), F.greatest("words", "leader.words")
+    pairs = written(members.join(leaders, "bucket")
+                    .where((F.col("node") != F.col("leader.node")) & (fewer >= at_least * more - 1e-9))
+                    .groupBy(F.col("leader.node").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("shared")),
+                    "pairs")
+    # First each text meets the leader with which it shares most, which joins nearly all copies; then
+    # all other pairs that are still apart are compared.
+    closest = written(pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")), "closest")
+    components = connected_components(_verified(closest, texts, at_least))
+    apart = pairs.join(closest, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        apart = apart.join(components.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+        apart = apart.withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    apart = written(apart.where("of_a != of_b").select("a", "b", "of_a", "of_b"), "apart")
+    merged = connected_components(_verified(apart, texts, at_least).join(apart, ["a", "b"]).select(
+        F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+
+    for step in (components, merged):
+        nodes = nodes.join(step, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
     of_text = nodes.select("h1", "h2", "node")
-    if components is not None:
-        of_text = of_text.join(components, "node", "left").select(
-            "h1", "h2", F.coalesce("component", "node").alias("node"))
     rows = hashed.select("id", "h1", "h2").join(of_text, ["h1", "h2"])
-    order = F.struct(F.col("id").isNull(), "id", F.col("h1"))
-    names = rows.groupBy("node").agg(F.min(order).alias("first"))
+    smallest = F.struct(F.col("id").isNull(), "id", F.col("h1"))
+    names = rows.groupBy("node").agg(F.min(smallest).alias("first"))
     return rows.join(names, "node").select(
         F.col("id").alias(id_col), F.col("h1").alias("text_hash"), F.col("first.id").alias("class_id"),
         (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("h1") == F.col("first.h1"))).alias("stays"))
