@@ -18,6 +18,7 @@ from skyscan.operators import packets as _packets
 from skyscan.operators import signals as _signals
 from skyscan.operators import telemetry as _telemetry
 from skyscan.operators import track as _track
+from skyscan.operators.packets import require_packets
 from skyscan.plans import activity as _activity
 from skyscan.plans import flight as _flight
 from skyscan.plans import models as _models
@@ -28,9 +29,11 @@ from skyscan.plans import transmitters as _tx
 from skyscan.session import prepare_session, work_dir
 from skyscan.sources import captures as _captures
 from skyscan.sources import landing as _landing
-from skyscan.sources.tables import load, read_table, table_path
+from skyscan.sources.sinks import write_partitioned, write_sentences, write_survey_csv
+from skyscan.sources.tables import load, read_table, read_written, table_path
 from skyscan.streaming import packets as _pstream
 from skyscan.streaming import telemetry as _tstream
+from skyscan.streaming.geotag import GEOTAG_COLUMNS, run_geotag_stream
 
 
 def _load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -42,11 +45,19 @@ def _one(spark, folder, name):
     return _load(spark, folder, name)[0]
 
 
+def _exported(result: DataFrame, name: str) -> DataFrame:
+    """Write a result partitioned by capture and return the written table."""
+    path = work_dir(result.sparkSession, name)
+    write_partitioned(result, path)
+    return read_written(result.sparkSession, path, result.schema)
+
+
 # ---- survey -------------------------------------------------------------
 
 def signal_survey(spark, folder):
     p, d = _load(spark, folder, "packets", "devices")
-    return _survey.signal_survey(p, d)
+    require_packets(p)
+    return _exported(_survey.signal_survey(p, d), "signal_survey")
 
 
 def clean_packets(spark, folder):
@@ -86,7 +97,10 @@ def signal_matrix(spark, folder):
 
 def survey_csv_export(spark, folder):
     p, d = _load(spark, folder, "packets", "devices")
-    return _survey.survey_csv_lines(p, d)
+    require_packets(p)
+    lines = _exported(_survey.survey_csv_lines(p, d), "survey_csv_lines")
+    write_survey_csv(lines, work_dir(spark, "survey_csv"))
+    return lines
 
 
 def capture_summary(spark, folder):
@@ -95,15 +109,15 @@ def capture_summary(spark, folder):
 
 
 def list_captures(spark, folder):
-    return _captures.list_captures(_one(spark, folder, "capture_files"))
+    return _captures.require_captures(_captures.list_captures(_one(spark, folder, "capture_files")))
 
 
 def packet_quarantine(spark, folder):
-    return _packets.packet_quarantine(_one(spark, folder, "packets"))
+    return _exported(_packets.packet_quarantine(_one(spark, folder, "packets")), "packet_quarantine")
 
 
 def device_blob_quarantine(spark, folder):
-    return _names.device_blob_quarantine(_one(spark, folder, "devices"))
+    return _exported(_names.device_blob_quarantine(_one(spark, folder, "devices")), "device_blob_quarantine")
 
 
 def device_name_conflicts(spark, folder):
@@ -122,7 +136,7 @@ def decode_positions(spark, folder):
 
 
 def position_rejects(spark, folder):
-    return _telemetry.position_rejects(_one(spark, folder, "telemetry"))
+    return _exported(_telemetry.position_rejects(_one(spark, folder, "telemetry")), "position_rejects")
 
 
 def smoothed_speed(spark, folder):
@@ -130,7 +144,9 @@ def smoothed_speed(spark, folder):
 
 
 def telemetry_to_nmea(spark, folder):
-    return _nmea.telemetry_to_nmea(_one(spark, folder, "telemetry"))
+    sentences = _exported(_nmea.telemetry_to_nmea(_one(spark, folder, "telemetry")), "nmea")
+    write_sentences(sentences, work_dir(spark, "nmea_text"))
+    return sentences
 
 
 def telemetry_message_mix(spark, folder):
@@ -174,7 +190,8 @@ def geotag_packets(spark, folder):
 
 def flight_survey(spark, folder):
     p, d, t = _load(spark, folder, "packets", "devices", "telemetry")
-    return _flight.flight_survey(p, d, t)
+    require_packets(p)
+    return _exported(_flight.flight_survey(p, d, t), "flight_survey")
 
 
 def packet_position_drift(spark, folder):
@@ -384,8 +401,7 @@ def link_loss_stream(spark, folder):
     alerts = _tstream.link_loss_alerts(_stream(spark, folder, "telemetry"))
     q = _tstream.start_parquet_append(alerts, f"{out}/alerts", f"{out}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/alerts").select(
-        F.col("capture_id").cast("string"), "seq", "prev_seq", "gap_ms")
+    return read_written(spark, f"{out}/alerts", _tstream.ALERT_SCHEMA)
 
 
 def paced_telemetry_replay(spark, folder):
@@ -436,11 +452,8 @@ def peak_signal_watermarked_stream(spark, folder):
 
 
 def geotag_stream(spark, folder):
-    from skyscan.streaming.geotag import GEOTAG_COLUMNS, geotag_stream as tag
     out = work_dir(spark, "geotag_stream")
-    tagged = tag(_stream(spark, folder, "packets"), _stream(spark, folder, "telemetry"))
-    q = _tstream.start_parquet_append(tagged, f"{out}/rows", f"{out}/_checkpoint")
-    q.awaitTermination()
+    run_geotag_stream(_stream(spark, folder, "packets"), _stream(spark, folder, "telemetry"), out)
     return _pstream.read_epoch_table(spark, f"{out}/rows", GEOTAG_COLUMNS)
 
 

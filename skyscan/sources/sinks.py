@@ -10,9 +10,10 @@ def write_partitioned(df: DataFrame, path: str, partition: str = "capture_id") -
     """Write ``df`` as Parquet partitioned by capture, replacing only the captures it holds.
 
     Dynamic partition overwrite makes a re-run over the same input leave the
-    same table, and leaves other captures untouched.
+    same table, and leaves other captures untouched.  Adaptive execution cuts a
+    large capture into several files, each written by its own task.
     """
-    (df.repartition(partition).write.mode("overwrite")
+    (df.hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyscan.schemas import SCHEMAS
 
@@ -47,20 +48,14 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def read_packets(spark: SparkSession, path: str, streaming: bool = False, **kw) -> DataFrame:
-    return read_table(spark, path, "packets", streaming, **kw)
-
-
-def read_devices(spark: SparkSession, path: str, streaming: bool = False, **kw) -> DataFrame:
-    return read_table(spark, path, "devices", streaming, **kw)
-
-
-def read_telemetry(spark: SparkSession, path: str, streaming: bool = False, **kw) -> DataFrame:
-    return read_table(spark, path, "telemetry", streaming, **kw)
-
-
-def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, "capture_files")
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that a job wrote; empty, with the same columns, if the job had nothing to write."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], schema)
+    written = spark.read.schema(schema).parquet(path)
+    names = schema.fieldNames() if isinstance(schema, StructType) else spark.createDataFrame([], schema).columns
+    return written.select(*names)
 
 
 def load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -1,56 +1,41 @@
-"""Stream-to-stream geotagging: each arriving packet with the latest arriving fix, once.
-
-Both inputs carry an event-time watermark.  Packets are joined to the fixes of
-their capture whose time lies within ``tolerance_s`` before the end of the
-packet's second (a left outer join with a time-range condition, so Spark can
-drop old state).  The join also matches on a time bucket as wide as the
-tolerance: a fix lies in one bucket and a packet's range touches at most two,
-so each packet is compared only with the fixes of nearby seconds, never with
-every fix of its capture, and a long or busy capture spreads over many join
-keys.  An append-mode aggregation then keeps the latest fix per packet
-(``ts_ms``, then ``seq``).  A packet is emitted once, after the watermark has
-passed its second; repeated copies that arrive before then are merged, and a
-packet without a fix in range is emitted with null fix columns.  Fixes are the
-well-formed position messages as they arrive (no heartbeat gate, which would
-need per-capture state ahead of the join).
+"""Geotagging of arriving packets with the latest fix that has arrived, each packet once.
+
+Two queries run one after the other over their file streams.  The first appends new
+telemetry to a table.  The second tags each micro-batch of new packets by the same
+as-of join as the batch job, against the telemetry of the batch's captures that has
+arrived by then.  Nothing waits for a watermark, so packets without a time, packets of
+an older flight that arrives late and the last seconds of a flight all come out.
+Repeated packets are dropped by their key, also across micro-batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyscan.operators.telemetry import decode, position_messages, well_formed
+from skyscan.plans.flight import geotag_packets
+from skyscan.sources.tables import read_table
 
 GEOTAG_COLUMNS = ["capture_id", "packet_id", "ts_sec", "fix_seq", "fix_ts_ms", "lat_deg", "lon_deg",
                   "alt_m", "heading_deg"]
 
 
-def geotag_stream(packet_stream: DataFrame, telemetry_stream: DataFrame, tolerance_s: int = 10,
-                  delay: str = "30 seconds") -> DataFrame:
-    """Append-only stream of geotagged packets (``GEOTAG_COLUMNS``)."""
-    bucket_ms = F.lit(max(int(tolerance_s), 1) * 1000)
-    first_ms = F.col("ts_sec") * 1000 - int(tolerance_s) * 1000 + 999
-    last_ms = F.col("ts_sec") * 1000 + 999
-    p = (packet_stream.where(F.col("ts_sec").isNotNull())
-         .select(F.col("capture_id").alias("p_capture"), "packet_id", "ts_sec",
-                 F.timestamp_seconds("ts_sec").alias("p_time"),
-                 F.explode(F.sequence(F.floor(first_ms / bucket_ms), F.floor(last_ms / bucket_ms)))
-                 .alias("p_bucket"))
-         .withWatermark("p_time", delay))
-    f = (decode(position_messages(telemetry_stream).where(well_formed()))
-         .select(F.col("capture_id").alias("f_capture"), F.col("seq").alias("fix_seq"),
-                 F.col("ts_ms").alias("fix_ts_ms"), "lat_deg", "lon_deg", "alt_m", "heading_deg",
-                 F.timestamp_millis("ts_ms").alias("f_time"),
-                 F.floor(F.col("ts_ms") / bucket_ms).alias("f_bucket"))
-         .withWatermark("f_time", delay))
-    cond = ((F.col("p_capture") == F.col("f_capture")) & (F.col("p_bucket") == F.col("f_bucket"))
-            & (F.col("f_time") <= F.col("p_time") + F.expr("INTERVAL 999 MILLISECONDS"))
-            & (F.col("f_time") >= F.col("p_time") - F.expr(f"INTERVAL {int(tolerance_s)} SECONDS")
-               + F.expr("INTERVAL 999 MILLISECONDS")))
-    joined = p.join(f, cond, "leftOuter")
-    fix = F.struct("fix_seq", "fix_ts_ms", "lat_deg", "lon_deg", "alt_m", "heading_deg")
-    best = joined.groupBy("p_capture", "packet_id", "ts_sec", "p_time").agg(
-        F.max_by(fix, F.when(F.col("fix_seq").isNotNull(), F.struct("fix_ts_ms", "fix_seq"))).alias("fix"))
-    return best.select(F.col("p_capture").alias("capture_id"), "packet_id", "ts_sec",
-                       *[F.col(f"fix.{c}").alias(c) for c in GEOTAG_COLUMNS[3:]])
+def run_geotag_stream(packet_stream: DataFrame, telemetry_stream: DataFrame, output_path: str) -> None:
+    """Process what has arrived in both streams and stop; later runs on the same path go on from there.
+
+    Results lie in ``<output_path>/rows``, one folder per micro-batch, which a
+    repeated micro-batch replaces.
+    """
+    from skyscan.streaming.telemetry import start_parquet_append
+    start_parquet_append(telemetry_stream, f"{output_path}/telemetry", f"{output_path}/_telemetry").awaitTermination()
+
+    def tag(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        captures = batch.select("capture_id").distinct()
+        telemetry = read_table(batch.sparkSession, f"{output_path}/telemetry", "telemetry").join(
+            captures, "capture_id", "left_semi")
+        geotag_packets(batch, telemetry).write.mode("overwrite").parquet(f"{output_path}/rows/epoch={epoch_id}")
+        batch.unpersist()
+
+    (packet_stream.select("capture_id", "packet_id", "ts_sec").dropDuplicates(["capture_id", "packet_id"])
+     .writeStream.foreachBatch(tag).option("checkpointLocation", f"{output_path}/_packets")
+     .trigger(availableNow=True).start().awaitTermination())

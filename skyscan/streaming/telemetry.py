@@ -23,6 +23,7 @@ from skyscan.operators.telemetry import (
     HEARTBEAT, POSITION_FIELDS, POSITION_MESSAGE, SPEED_ALPHA, UNKNOWN_HEADING, ema_step,
 )
 from skyscan.plans.nmea import nmea_sentences
+from skyscan.sources.tables import read_written
 
 FIX_SCHEMA = ("capture_id string, seq long, ts_ms long, lat_deg double, lon_deg double, alt_m double, "
               "heading_deg double, speed_ms double, speed_ema double, knots double")
@@ -69,8 +70,8 @@ def _nmea_state_step(alpha: float):
 def smoothed_fix_stream(telemetry_stream: DataFrame, alpha: float = SPEED_ALPHA) -> DataFrame:
     """Gated, well-formed fixes with the smoothed speed, from a telemetry stream."""
     cols = ["capture_id", "seq", "ts_ms", "msg_type", *POSITION_FIELDS]
-    relevant = telemetry_stream.where(F.col("msg_type").isin(HEARTBEAT, POSITION_MESSAGE)).select(*cols)
-    return relevant.groupBy("capture_id").applyInPandasWithState(
+    # Messages of every type reach the state: a position below the last seq of any of them is late.
+    return telemetry_stream.select(*cols).groupBy("capture_id").applyInPandasWithState(
         _nmea_state_step(alpha), FIX_SCHEMA, NMEA_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -109,7 +110,7 @@ def start_nmea_stream(telemetry_stream: DataFrame, output_path: str, checkpoint_
 
 def read_nmea_stream_output(spark, output_path: str) -> DataFrame:
     """Sentences written so far by ``start_nmea_stream``."""
-    return spark.read.parquet(f"{output_path}/table").select("capture_id", "seq", "pos", "sentence")
+    return read_written(spark, f"{output_path}/table", "capture_id string, seq long, pos int, sentence string")
 
 
 def _heartbeat_step(max_silence_ms: int):

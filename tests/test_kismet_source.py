@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pytest
 import sqlite3
 
 import pyarrow.parquet as pq
@@ -47,3 +48,17 @@ def test_source_reads_landed_rows(spark, odd, scratch):
     first = sorted(r.capture_id for r in want_p.select("capture_id").distinct().collect())[0]
     want_d = want_d.where(want_d.capture_id != first).distinct()
     assert d.exceptAll(want_d).isEmpty() and want_d.exceptAll(d).isEmpty()
+
+
+def test_unreadable_packets_fail_and_odd_values_are_null(spark, scratch):
+    # Made-up captures: infinity in an integer column, invalid UTF-8 in a text column, and a file that is no database.
+    with sqlite3.connect(f"{scratch}/odd.kismet") as con:
+        con.execute("CREATE TABLE packets (ts_sec, sourcemac, frequency, signal, lat, lon, alt, heading)")
+        con.execute("INSERT INTO packets VALUES (?, CAST(? AS TEXT), '2412000', 1e999, 0, 0, 0, 0)", (5.0, b"\xff\xfe"))
+    row = read_capture_table(spark, f"{scratch}/odd.kismet", "packets").first()
+    assert (row.ts_sec, row.sourcemac, row.frequency, row.signal) == (5, None, 2412000.0, None)
+    assert read_capture_table(spark, f"{scratch}/odd.kismet", "devices").isEmpty()
+    with open(f"{scratch}/broken.kismet", "wb") as f:
+        f.write(b"not a database" * 100)
+    with pytest.raises(Exception, match="broken.kismet"):
+        read_capture_table(spark, f"{scratch}/broken.kismet", "packets").count()

@@ -137,22 +137,31 @@ def test_paced_replay_keeps_every_row(spark, small, scratch):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
-def test_geotag_stream_matches_batch_as_of(spark, small, scratch):
-    from skyscan.operators.asof import geotag
-    from skyscan.operators.telemetry import decode_positions
-    from skyscan.streaming.geotag import GEOTAG_COLUMNS, geotag_stream
+def test_geotag_stream_equals_batch(spark, small, scratch):
+    """Every packet once, also without a time, from an older flight that arrives last, and at the very end."""
+    from skyscan.plans.flight import geotag_packets
+    from skyscan.streaming.geotag import GEOTAG_COLUMNS, run_geotag_stream
     p, t = load(spark, small, "packets", "telemetry")
-    os.makedirs(f"{scratch}/p/in")
+    newest = p.agg(F.max("capture_id")).first()[0]
     os.makedirs(f"{scratch}/t/in")
-    _land_files(p, f"{scratch}/p", 2)
     _land_files(t, f"{scratch}/t", 2, "seq")
-    out = f"{scratch}/rows"
-    tagged = geotag_stream(_stream(spark, f"{scratch}/p", "packets"), _stream(spark, f"{scratch}/t", "telemetry"))
-    ts.start_parquet_append(tagged, out, f"{scratch}/ck").awaitTermination()
-    got = ps.read_epoch_table(spark, out, GEOTAG_COLUMNS)
-    assert got.groupBy("capture_id", "packet_id").count().where("count > 1").isEmpty()
-    fixes = decode_positions(t).select("capture_id", "seq", "ts_ms", "lat_deg", "lon_deg", "alt_m", "heading_deg")
-    batch = geotag(p.where("ts_sec IS NOT NULL").select("capture_id", "packet_id", "ts_sec").distinct(), fixes,
-                   tolerance_s=10).select(*GEOTAG_COLUMNS)
-    assert got.count() > 0.5 * batch.count()
-    assert got.exceptAll(batch).isEmpty()
+    for turn, part in enumerate((p.where(F.col("capture_id") == newest), p.where(F.col("capture_id") != newest))):
+        part.union(part.limit(3)).coalesce(1).write.mode("append").parquet(f"{scratch}/packets.parquet")
+        run_geotag_stream(read_table(spark, f"{scratch}/packets.parquet", "packets", streaming=True, max_files_per_trigger=1),
+                          _stream(spark, f"{scratch}/t", "telemetry"), f"{scratch}/out")
+    got = ps.read_epoch_table(spark, f"{scratch}/out/rows", GEOTAG_COLUMNS)
+    want = geotag_packets(p, t)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_late_position_after_another_message_emits_nothing(spark, scratch):
+    # Made-up messages: the position with seq 9 arrives after seq 10 of another type was processed.
+    from tests import builders
+    gpi = (100_000_000, 200_000_000, 5000, 9000, 100, 0)
+    for rows in ([(1, 1000, "HEARTBEAT", *[None] * 6), (10, 3000, "ATTITUDE", *[None] * 6)],
+                 [(9, 2000, "GLOBAL_POSITION_INT", *gpi), (11, 4000, "GLOBAL_POSITION_INT", *gpi)]):
+        builders.telemetry(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = read_table(spark, f"{scratch}/in", "telemetry", streaming=True)
+        ts.start_nmea_stream(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+        seqs = {r.seq for r in ts.read_nmea_stream_output(spark, f"{scratch}/out").collect()}
+    assert seqs == {11}
