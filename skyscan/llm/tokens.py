@@ -19,7 +19,7 @@ class WordTokenizer(dict):
     looked up instead of merged again.  At most ``max_words`` pieces are remembered.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._merge = self._tokenizer.model.tokenize
