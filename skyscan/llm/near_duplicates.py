@@ -4,9 +4,9 @@ Each distinct text gets several sketches.  A sketch takes the smallest two hashe
 among the text's five-word shingles, each labelled with how often it occurred before,
 and keeps the two in text order; so texts that agree in content and in order share
 sketches, and reordered ones do not.  Within a bucket of equal sketches every text
-is compared with one leader instead of with all others; further rounds with new
-leaders compare what is still apart, until a round finds no new link.  Candidates
-are verified by aligning their words within the band that the similarity leaves.
+is compared with two leaders instead of with all others: first with the one it
+shares most sketches with, then with those that are still in another class.
+Candidates are verified by aligning their words within the band that the similarity leaves.
 Classes are the connected components of the verified links.
 """
 
