@@ -57,12 +57,15 @@ def blob_problem(blob, parsed=None) -> Column:
     )
 
 
+def text_value(blob, key: str, parsed=None) -> Column:
+    """The text under a top-level key; null when missing, empty, not a string or the blob is unreadable."""
+    wrapped = parsed_blob(blob) if parsed is None else _col(parsed)
+    path = f"$[0]['{key}']"
+    is_string = F.schema_of_variant(F.try_variant_get(wrapped, path, "variant")) == F.lit("STRING")
+    text = F.try_variant_get(wrapped, path, "string")
+    return F.when(blob_problem(blob, wrapped).isNull() & is_string & (text != F.lit("")), text)
+
+
 def device_name(blob, parsed=None) -> Column:
     """The record's network name, ``NaN`` when missing, empty, not a string or unreadable."""
-    wrapped = parsed_blob(blob) if parsed is None else _col(parsed)
-    path = "$[0]['" + NAME_KEY + "']"
-    value = F.try_variant_get(wrapped, path, "variant")
-    is_string = F.schema_of_variant(value) == F.lit("STRING")
-    name = F.try_variant_get(wrapped, path, "string")
-    usable = blob_problem(blob, wrapped).isNull() & is_string & (name != F.lit(""))
-    return F.when(usable, name).otherwise(F.lit(MISSING_NAME))
+    return F.coalesce(text_value(blob, NAME_KEY, parsed), F.lit(MISSING_NAME))

@@ -24,6 +24,8 @@ from skyscan.plans import flight as _flight
 from skyscan.plans import models as _models
 from skyscan.plans import nmea as _nmea
 from skyscan.plans import quality as _quality
+from skyscan.plans import revisits as _revisits
+from skyscan.plans import security as _security
 from skyscan.plans import survey as _survey
 from skyscan.plans import transmitters as _tx
 from skyscan.session import prepare_session, work_dir
@@ -288,6 +290,21 @@ def cross_capture_transmitters(spark, folder):
     return _tx.cross_capture_transmitters(_one(spark, folder, "packets"))
 
 
+def repaired_positions(spark, folder):
+    p, t = _load(spark, folder, "packets", "telemetry")
+    return _flight.repaired_positions(p, t)
+
+
+def revisit_changes(spark, folder):
+    p, d, t = _load(spark, folder, "packets", "devices", "telemetry")
+    return _revisits.revisit_changes(p, d, t)
+
+
+def network_security_audit(spark, folder):
+    d, p = _load(spark, folder, "devices", "packets")
+    return _security.network_security_audit(d, p)
+
+
 def new_transmitters(spark, folder):
     return _tx.new_transmitters(_one(spark, folder, "packets"))
 

@@ -9,7 +9,7 @@ from skyscan.operators.asof import fix_per_second, geotag
 from skyscan.operators.names import device_names
 from skyscan.operators.packets import distinct_packets, valid_packets
 from skyscan.operators.signals import labelled_signals, peak_signal
-from skyscan.operators.telemetry import gated_fixes
+from skyscan.operators.telemetry import decode_positions, gated_fixes
 from skyscan.operators.track import track_from_positions
 from skyscan.plans.survey import join_track_signals
 from skyscan.schemas import SURVEY_COLUMNS
@@ -68,6 +68,28 @@ def packet_position_drift(packets: DataFrame, telemetry: DataFrame) -> DataFrame
         F.avg(lat_err).alias("mean_lat_err"), F.avg(lon_err).alias("mean_lon_err"))
 
 
+def repaired_positions(packets: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Every distinct packet's true position, undoing the sniffer's reading of degrees as ``ddmm.mmmm``.
+
+    A stored longitude size below 1 stands for under 60 degrees, one from 5/3 up for
+    140 degrees and more.  In between it may stand for either of two longitudes 40
+    degrees apart; the flight's first telemetry position tells which one is near.
+    """
+    at_origin = (F.col("lat_deg") == 0) & (F.col("lon_deg") == 0)
+    reference = decode_positions(telemetry).where(~at_origin).groupBy("capture_id").agg(
+        F.min_by("lon_deg", "seq").alias("_reference"))
+    size = F.abs("lon")
+    sign = F.when(F.col("lon") < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    small, large = sign * (size * 60), sign * (size * 60 + 40)
+    nearer = F.when(F.abs(small - F.col("_reference")) <= F.abs(large - F.col("_reference")), small).when(
+        F.col("_reference").isNotNull(), large)
+    reading = F.when(F.col("lon").isNull(), None).when(size < 1, "plain").when(size >= 5 / 3, "shifted").when(
+        F.col("_reference").isNull(), "ambiguous").otherwise("resolved")
+    return distinct_packets(packets, ["lat", "lon"]).join(reference, "capture_id", "left").select(
+        "capture_id", "packet_id", (F.col("lat") * 60).alias("lat_deg"),
+        F.when(size < 1, small).when(size >= 5 / 3, large).otherwise(nearer).alias("lon_deg"), reading.alias("reading"))
+
+
 def capture_time_bounds(packets: DataFrame, telemetry: DataFrame) -> DataFrame:
     """First and last times of each capture's radio log and telemetry, and the bridge's lead."""
     pk = packets.groupBy("capture_id").agg(F.min("ts_sec").alias("first_packet_ts"),
