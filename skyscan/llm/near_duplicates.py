@@ -81,8 +81,11 @@ def similarity(left: str, right: str, at_least: float = SIMILARITY) -> float:
         return float(longer == 0)
     shorter = min(len(a), len(b))
     differ = np.flatnonzero(a[:shorter] != b[:shorter])
-    same = int(differ[0]) if len(differ) else shorter
-    a, b = a[same:].tolist(), b[same:].tolist()
+    start = int(differ[0]) if len(differ) else shorter
+    differ = np.flatnonzero(a[len(a) - shorter + start:] != b[len(b) - shorter + start:])
+    end = shorter - start - (int(differ[-1]) + 1 if len(differ) else 0)
+    same = start + end  # words at both ends that agree need no alignment
+    a, b = a[start:len(a) - end].tolist(), b[start:len(b) - end].tolist()
     above, below = len(a) + same - need, len(b) + same - need
     width = above + below + 1
     places: dict[int, int] = defaultdict(int)
