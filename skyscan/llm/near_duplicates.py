@@ -29,7 +29,7 @@ from skyscan.llm.text import mix, shingles_of, word_hashes
 SIMILARITY = 0.8
 SKETCHES = 32
 _SEEDS = mix(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_HASHES_AT_ONCE = 1 << 21
+_HASHES_AT_ONCE = 1 << 17  # they stay in the processor's cache
 
 
 def order_sketches(words: np.ndarray) -> np.ndarray:
@@ -44,14 +44,17 @@ def order_sketches(words: np.ndarray) -> np.ndarray:
     run_start = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     labelled = np.empty(n, np.uint64)
     labelled[order] = mix(ranked + (np.arange(n) - run_start).astype(np.uint64))
+    short = (labelled >> np.uint64(32)).astype(np.uint32)  # half a hash is enough to pick the smallest
     out = np.empty(SKETCHES, np.uint64)
     step = max(1, _HASHES_AT_ONCE // n)
     for start in range(0, SKETCHES, step):
         seeds = _SEEDS[start:min(start + step, SKETCHES), None]
-        hashes = (labelled ^ seeds) * (seeds | np.uint64(1))
+        factors = (seeds >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        hashes = short ^ seeds.astype(np.uint32)
+        hashes *= factors
         row = np.arange(len(hashes))
         first = hashes.argmin(1)
-        hashes[row, first] = np.iinfo(np.uint64).max
+        hashes[row, first] = np.iinfo(np.uint32).max
         second = hashes.argmin(1)
         early, late = labelled[np.minimum(first, second)], labelled[np.maximum(first, second)]
         out[start:start + len(hashes)] = mix(early * np.uint64(3) + mix(late) + seeds[:, 0])

@@ -22,6 +22,11 @@ def _word_characters() -> np.ndarray:
     return np.fromiter((unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)), bool, 0x110000)
 
 
+@lru_cache(maxsize=1)
+def _character_values() -> np.ndarray:
+    return mix(np.arange(1, 0x110001, dtype=np.uint64))
+
+
 _powers = {int(_BASE): np.ones(1, np.uint64), int(_INVERSE): np.ones(1, np.uint64)}
 
 
@@ -63,7 +68,7 @@ def word_hashes(text: str | None, *prefixes: int) -> np.ndarray:
     # A prefix sum of character * base^position; dividing by base^start makes a word's value independent
     # of where it stands (the base is odd, so it has an inverse modulo 2^64).
     sums = np.zeros(len(points) + 1, np.uint64)
-    np.cumsum(mix(points.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(points)), out=sums[1:])
+    np.cumsum(_character_values()[points] * _powers_of(_BASE, len(points)), out=sums[1:])
     unplace = _powers_of(_INVERSE, len(points))
     parts = [mix((sums[ends] - sums[starts]) * unplace[starts])]
     for n in prefixes:
