@@ -49,6 +49,7 @@ class _Lines(HTMLParser):
         self._open: list[tuple[str, bool, bool]] = []  # tag, hides its text, belongs to the article
         self._parts: list[str] = []
         self._hidden = self._main = False
+        self._aside_paragraph = False  # paragraphs often lack an end tag, so they are not kept among the open elements
 
     def end_line(self) -> None:
         line = " ".join("".join(self._parts).split())
@@ -61,13 +62,13 @@ class _Lines(HTMLParser):
         self._main = bool(self._open) and self._open[-1][2]
 
     def handle_starttag(self, tag, attrs):
-        if tag in _INLINE and not attrs:
+        if tag in _INLINE and not attrs and not self._hidden:
             return
         if tag not in _INLINE:
             self.end_line()
-        if tag in _VOID or tag == "p":
+        if tag in _VOID:
             return
-        hides = self._hidden or tag in _NOT_TEXT
+        hides = tag in _NOT_TEXT
         for name, value in attrs:
             if name in ("class", "id"):
                 hides |= tag not in ("html", "body") and not _ASIDE_NAMES.isdisjoint(
@@ -76,7 +77,10 @@ class _Lines(HTMLParser):
                 hides |= value in _ASIDE_ROLES
             elif name == "hidden":
                 hides = True
-        if tag in _INLINE and not hides:
+        if tag not in _INLINE:
+            self._aside_paragraph = tag == "p" and hides
+        hides |= self._hidden
+        if tag == "p" or tag in _INLINE and not hides:
             return
         self._open.append((tag, hides, self._main or tag in _MAIN))
         self._enter()
@@ -88,6 +92,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in _INLINE:
             self.end_line()
+            self._aside_paragraph = False
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] == tag:
                 del self._open[depth:]
@@ -95,7 +100,7 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not self._hidden:
+        if not (self._hidden or self._aside_paragraph):
             self._parts.append(data)
 
 
