@@ -28,9 +28,10 @@ from skyscan.plans import revisits as _revisits
 from skyscan.plans import security as _security
 from skyscan.plans import survey as _survey
 from skyscan.plans import transmitters as _tx
-from skyscan.session import prepare_session, work_dir
+from skyscan.session import checkpoint_root, prepare_session, work_dir
 from skyscan.sources import captures as _captures
 from skyscan.sources import landing as _landing
+from skyscan.sources.kismet import read_capture_table
 from skyscan.sources.sinks import write_partitioned, write_sentences, write_survey_csv
 from skyscan.sources.tables import load, read_table, read_written, table_path
 from skyscan.streaming import packets as _pstream
@@ -62,6 +63,18 @@ def signal_survey(spark, folder):
     return _exported(_survey.signal_survey(p, d), "signal_survey")
 
 
+def survey_capture_files(spark, path):
+    """The signal survey straight from the sniffer's SQLite capture files below ``path``.
+
+    The packets are read once, before anything is written: a capture whose packets cannot
+    be read ends the job, one whose devices cannot be read gets the names NaN.
+    """
+    checkpoint_root(prepare_session(spark))
+    p = read_capture_table(spark, path, "packets").checkpoint()
+    require_packets(p)
+    return _exported(_survey.signal_survey(p, read_capture_table(spark, path, "devices")), "capture_file_survey")
+
+
 def clean_packets(spark, folder):
     return _packets.clean_packets(_one(spark, folder, "packets"))
 

@@ -8,6 +8,7 @@ import sqlite3
 
 import pyarrow.parquet as pq
 
+from skyscan import jobs
 from skyscan.sources.kismet import read_capture_table
 from skyscan.sources.tables import load
 
@@ -62,3 +63,19 @@ def test_unreadable_packets_fail_and_odd_values_are_null(spark, scratch):
         f.write(b"not a database" * 100)
     with pytest.raises(Exception, match="broken.kismet"):
         read_capture_table(spark, f"{scratch}/broken.kismet", "packets").count()
+
+
+def test_survey_of_capture_files(spark, scratch):
+    # Made-up captures: numbers of other types, a fraction and a word in integer columns, and a name with odd characters.
+    columns = "ts_sec, sourcemac, frequency, signal, lat, lon, alt, heading"
+    for name, rows in {"a b#1%?": [("5", "AA", 2412000, b"-40.0", 1, 2, 3, 4), (5, "AA", 2412000, -30.5, 1, 2, 3, 4),
+                                   ("soon", "BB", 2412000, -20, 1, 2, 3, 4)], "plain": [(7.0, "CC", "5180000", 1 << 40, 0, 0, 0, 0)]}.items():
+        with sqlite3.connect(f"{scratch}/{name}.kismet") as con:
+            con.execute(f"CREATE TABLE packets ({columns})")
+            con.executemany("INSERT INTO packets VALUES (?,?,?,?,?,?,?,?)", rows)
+    got = {(r.capture_id, r.ts_sec, r.signal) for r in jobs.survey_capture_files(spark, scratch).collect()}
+    assert got == {("a b#1%?", 5, -40), ("plain", 7, None)}
+    with sqlite3.connect(f"{scratch}/plain.kismet") as con:
+        con.execute("DROP TABLE packets")
+    with pytest.raises(Exception, match="plain.kismet"):
+        jobs.survey_capture_files(spark, scratch)
