@@ -36,18 +36,26 @@ def capture_activity_minutes(packets: DataFrame) -> DataFrame:
 
 
 def channel_occupancy(packets: DataFrame) -> DataFrame:
-    """Transmitters, packets and seconds per capture, band and channel."""
+    """Transmitters, packets and seconds per capture, band and channel.
+
+    Packets are counted per second and transmitter first, so the distinct counts expand those few rows.
+    """
     v = _valid_distinct(packets, ["ts_sec", "sourcemac", "frequency"]).withColumns({"band": wifi_band("frequency"), "channel": wifi_channel("frequency")})
-    return v.groupBy("capture_id", "band", "channel").agg(
-        F.count_distinct("sourcemac").alias("transmitters"), F.count(F.lit(1)).alias("packets"),
+    heard = v.groupBy("capture_id", "band", "channel", "sourcemac", "ts_sec").agg(F.count(F.lit(1)).alias("n"))
+    return heard.groupBy("capture_id", "band", "channel").agg(
+        F.count_distinct("sourcemac").alias("transmitters"), F.sum("n").alias("packets"),
         F.count_distinct("ts_sec").alias("seconds"))
 
 
 def daily_rollup(packets: DataFrame) -> DataFrame:
-    """Daily activity by band, with per-day and grand totals (a rollup over day and band)."""
+    """Daily activity by band, with per-day and grand totals (a rollup over day and band).
+
+    The rollup works on one row per day, band, capture and transmitter, not on packets.
+    """
     v = _valid_distinct(packets, ["ts_sec", "sourcemac", "frequency"]).withColumns({"day": utc_date("ts_sec"), "band": wifi_band("frequency")})
-    return v.rollup("day", "band").agg(
-        F.count_distinct("capture_id").alias("captures"), F.count(F.lit(1)).alias("packets"),
+    heard = v.groupBy("day", "band", "capture_id", "sourcemac").agg(F.count(F.lit(1)).alias("n"))
+    return heard.rollup("day", "band").agg(
+        F.count_distinct("capture_id").alias("captures"), F.sum("n").alias("packets"),
         F.count_distinct("sourcemac").alias("transmitters"))
 
 

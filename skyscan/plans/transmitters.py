@@ -21,16 +21,19 @@ def valid_distinct(packets: DataFrame, columns: list[str]) -> DataFrame:
 def transmitter_stats(packets: DataFrame) -> DataFrame:
     """How often, how long and how strongly each transmitter was heard in each capture.
 
-    Aggregation is partial on the map side, so the busiest transmitter of a
-    capture reaches the shuffle as one row per task.
+    Packets are first combined per second and frequency, partly before the shuffle, so
+    the distinct counts expand few rows even for the busiest transmitter.
     """
     v = valid_distinct(packets, ["sourcemac", "ts_sec", "frequency", "signal"])
-    return v.groupBy("capture_id", "sourcemac").agg(
-        F.count(F.lit(1)).alias("packets"),
+    heard = v.groupBy("capture_id", "sourcemac", "ts_sec", "frequency").agg(
+        F.count(F.lit(1)).alias("n"), F.count("signal").alias("measured"), F.sum("signal").alias("total"),
+        F.min("signal").alias("weakest"), F.max("signal").alias("strongest"))
+    return heard.groupBy("capture_id", "sourcemac").agg(
+        F.sum("n").alias("packets"),
         F.count_distinct("ts_sec").alias("seconds_heard"),
         F.count_distinct("frequency").alias("frequencies"),
-        F.min("signal").alias("min_signal"), F.max("signal").alias("max_signal"),
-        F.avg("signal").alias("avg_signal"),
+        F.min("weakest").alias("min_signal"), F.max("strongest").alias("max_signal"),
+        F.try_divide(F.sum("total"), F.sum("measured")).alias("avg_signal"),
         F.min("ts_sec").alias("first_ts"), F.max("ts_sec").alias("last_ts"))
 
 

@@ -38,3 +38,12 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(ts_sec), IsNotNull(sourcemac)" in plan
     assert "ReadSchema: struct<capture_id:string,ts_sec:bigint,sourcemac:string,lat:double,lon:double>" in plan
+
+
+@pytest.mark.parametrize("name", ["capture_summary", "channel_occupancy", "daily_rollup", "transmitter_stats"])
+def test_packets_are_scanned_once_and_combined_before_distinct_counts(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    tree = plan[:plan.index("Scan parquet")] if plan.count("Expand") else ""
+    assert plan.count("packets.parquet") == 1, name
+    # Between the scan and the expanded rows stand the removal of repeated packets and their count.
+    assert tree[tree.rindex("Expand"):].count("HashAggregate") >= 4, name
