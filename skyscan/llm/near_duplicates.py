@@ -3,9 +3,9 @@
 Each distinct text gets several sketches.  A sketch takes the smallest two hashes
 among the text's five-word shingles, each labelled with how often it occurred before,
 and keeps the two in text order; so texts that agree in content and in order share
-sketches, and reordered ones do not.  Within a bucket of equal sketches every text
-is compared with two leaders instead of with all others: first with the one it
-shares most sketches with, then with those that are still in another class.
+sketches, and reordered ones do not.  Within a bucket of equal
+sketches every text is first compared with two leaders, which joins nearly all copies.
+Then all texts of the bucket that are still in different classes are compared.
 Candidates are verified by aligning their words within the band that the similarity leaves.
 Classes are the connected components of the verified links.
 """
@@ -28,6 +28,7 @@ from skyscan.llm.text import mix, shingles_of, word_hashes
 
 SIMILARITY = 0.8
 SKETCHES = 32
+GROUP_TEXTS, GROUP_WORDS = 1024, 1 << 20  # busy buckets are cut into groups of about this size
 _SEEDS = mix(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _HASHES_AT_ONCE = 1 << 17  # they stay in the processor's cache
 
@@ -77,7 +78,10 @@ def similarity(left: str, right: str, at_least: float = SIMILARITY) -> float:
     the band that ``at_least`` allows are looked at; a row of the band is one integer,
     with a bit per word.
     """
-    a, b = _words(left), _words(right)
+    return _aligned(_words(left), _words(right), at_least)
+
+
+def _aligned(a: np.ndarray, b: np.ndarray, at_least: float) -> float:
     longer = max(len(a), len(b))
     need = _least_common(longer, at_least)
     if min(len(a), len(b)) < max(need, 1):
@@ -117,6 +121,77 @@ def _verified(pairs: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
             .select("a", "b", "left", "right").mapInPandas(align, "a long, b long"))
 
 
+def _links_in_group(rows: pd.DataFrame, at_least: float) -> Iterator[tuple[int, int]]:
+    """Pairs of classes to join, from comparing all texts of a group that are in different classes.
+
+    Most pairs need no alignment: each text has a bit for every remainder of its word
+    hashes, set if an odd number of words has it, and two texts differ in at least as many
+    words as bits.
+    """
+    words = [word_hashes(text) for text in rows["text"]]
+    sizes = np.array([len(w) for w in words])
+    bits = 1 << int(8 * sizes.max()).bit_length()
+    odd = np.stack([np.packbits(np.bincount((w & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
+                    for w in words]).view(np.uint64)
+    classes, side, longest = (rows[name].to_numpy().copy() for name in ("class", "side", "longest"))
+    for i in range(len(words) - 1):
+        rest = slice(i + 1, None)
+        may_differ = sizes[i] + sizes[rest] - 2 * np.ceil(at_least * np.maximum(sizes[i], sizes[rest]) - 1e-9)
+        meet = (classes[rest] != classes[i]) & (longest[rest] | longest[i]) & ((side[rest] != side[i]) | (side[i] == 0))
+        others = np.flatnonzero(meet & (may_differ >= 0))
+        others = others[np.bitwise_count(odd[rest][others] ^ odd[i]).sum(1) <= may_differ[others]] + i + 1
+        for j in others.tolist():
+            if classes[i] != classes[j] and _aligned(words[i], words[j], at_least):
+                yield int(classes[i]), int(classes[j])
+                classes[classes == classes[j]] = classes[i]
+
+
+def _links_between_classes(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
+    """``a, b``: classes that hold similar texts, from all pairs of ``members`` in a common bucket.
+
+    ``members`` holds ``bucket, node, words, class``.  Only texts of about the same length meet:
+    each is in the band of its length and in the next one.  Busy buckets are cut into
+    parts, and each two parts meet in a group of their own.
+    """
+    own = F.floor(F.log("words") / -math.log(at_least) + 1e-9) if at_least < 1 else F.col("words")
+    banded = members.withColumn("own", own.cast("long")).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
+    several = written(banded.groupBy("bucket", "band").agg(
+        F.min("class").alias("least"), F.max("class").alias("most"), F.max("own").alias("longest"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / GROUP_TEXTS, F.sum("words") / GROUP_WORDS)).cast("int").alias("parts"))
+        .where("least != most and longest = band").select("bucket", "band", "parts"), "several")
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    met = banded.join(several, ["bucket", "band"]).withColumn("part", part).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = met.select(
+        F.xxhash64("bucket", "band", F.least("part", "other"), F.greatest("part", "other")).alias("group"), "node", "class",
+        F.signum(F.col("part") - F.col("other")).cast("int").alias("side"), (F.col("own") == F.col("band")).alias("longest"))
+    grouped = met.join(texts, "node").repartition("group").sortWithinPartitions("group")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def links(rows: pd.DataFrame) -> pd.DataFrame:
+            edges = np.flatnonzero(np.diff(rows["group"].to_numpy())) + 1
+            found = [link for a, b in zip([0, *edges], [*edges, len(rows)]) if b - a > 1
+                     for link in _links_in_group(rows.iloc[a:b], at_least)]
+            return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+        waiting: list[pd.DataFrame] = []  # rows of the last group, which may go on in the next batch
+        for batch in batches:
+            if not len(batch):
+                continue
+            group = batch["group"].to_numpy()
+            start = int(np.argmax(group == group[-1]))
+            if waiting and (start or waiting[-1]["group"].iloc[-1] != group[0]):
+                yield links(pd.concat([*waiting, batch.iloc[:start]]))
+                waiting = []
+            elif start:
+                yield links(batch.iloc[:start])
+            waiting.append(batch.iloc[start:])
+        if waiting:
+            yield links(pd.concat(waiting))
+
+    return grouped.select("group", "class", "side", "longest", "text").mapInPandas(compare, "a long, b long")
+
+
 def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``id_col, text_hash, class_id, stays`` for every row of ``docs``.
@@ -160,8 +235,8 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
                     .where((F.col("node") != F.col("leader.node")) & (fewer >= at_least * more - 1e-9))
                     .groupBy(F.col("leader.node").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("shared")),
                     "pairs")
-    # First each text meets the leader with which it shares most, which joins nearly all copies; then
-    # all other pairs that are still apart are compared.
+    # First each text meets the leader with which it shares most, which joins nearly all copies; then the
+    # other leaders that are still apart from it, and at last all texts of its buckets that are.
     closest = written(pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")), "closest")
     components = connected_components(_verified(closest, texts, at_least))
     apart = pairs.join(closest, ["a", "b"], "left_anti")
@@ -172,9 +247,13 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
     merged = connected_components(_verified(apart, texts, at_least).join(apart, ["a", "b"]).select(
         F.col("of_a").alias("a"), F.col("of_b").alias("b")))
 
-    for step in (components, merged):
-        nodes = nodes.join(step, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
-    of_text = nodes.select("h1", "h2", "node")
+    def joined(classes: DataFrame, step: DataFrame) -> DataFrame:
+        step = step.select(F.col("node").alias("class"), "component")
+        return classes.join(step, "class", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
+
+    classes = written(joined(joined(near.select("node", F.col("node").alias("class")), components), merged), "classes")
+    last = connected_components(_links_between_classes(members.join(classes, "node"), texts, at_least))
+    of_text = nodes.join(joined(classes, last), "node", "left").select("h1", "h2", F.coalesce("class", "node").alias("node"))
     rows = hashed.select("id", "h1", "h2").join(of_text, ["h1", "h2"])
     smallest = F.struct(F.col("id").isNull(), "id", F.col("h1"))
     names = rows.groupBy("node").agg(F.min(smallest).alias("first"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyscan.llm import language, toxicity
+from skyscan.llm import language, near_duplicates, toxicity
 from skyscan.llm.common import prepare
 from skyscan.llm.near_duplicates import drop_near_duplicates, duplicate_classes, similarity
 from skyscan.llm.vector_search import nearest_vectors
@@ -75,6 +75,32 @@ def test_near_duplicates(spark):
     assert duplicate_classes(docs.limit(0)).isEmpty() and drop_near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_copies_similar_only_to_their_original(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(240)]
+    copies = [list(words) for _ in range(300)]
+    for i, copy in enumerate(copies):
+        for place in rng.sample(range(240), 29):
+            copy[place] = f"own{i}x{place}"
+    rows = [(i, " ".join(text)) for i, text in enumerate([*copies, words])]
+    got = duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in got} == {0}
+
+
+def test_copies_among_texts_of_shared_passages(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", 100)  # so that busy buckets are cut
+    rng = random.Random(6)
+    passages = [" ".join(f"w{rng.randrange(5000)}" for _ in range(60)) for _ in range(30)]
+    texts = [" ".join(rng.sample(passages, 4)) for _ in range(1000)]
+    for i in range(100):
+        words = texts[i].split()
+        words[rng.randrange(120)], words[rng.randrange(120, 240)] = "other", "words"
+        texts.append(" ".join(words))
+    got = {r.doc_id: r.class_id for r in duplicate_classes(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(got[i] == got[1000 + i] for i in range(100)) and len(set(got.values())) > 800
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     x = np.round(rng.standard_normal((3000, 24)), 3)
