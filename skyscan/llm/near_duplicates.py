@@ -1,9 +1,9 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
 Each distinct text gets several sketches.  A sketch takes the smallest two hashes
-among the text's five-word shingles, each labelled with how often it occurred before,
-and keeps the two in text order; so texts that agree in content and in order share
-sketches, and reordered ones do not.  Within a bucket of equal
+among the text's three-word shingles (shorter ones for short texts), each labelled with
+how often it occurred before, and keeps the two in text order; so texts that agree in
+content and in order share sketches, and reordered ones do not.  Within a bucket of equal
 sketches every text is first compared with two leaders, which joins nearly all copies.
 Then all texts of the bucket that are still in different classes are compared.
 Candidates are verified by aligning their words within the band that the similarity leaves.
@@ -27,18 +27,27 @@ from skyscan.llm.components import connected_components
 from skyscan.llm.text import mix, shingles_of, word_hashes
 
 SIMILARITY = 0.8
-SKETCHES = 32
+SKETCHES = 48  # two texts that just reach the similarity share none about once in a hundred times
+WIDTHS = {1: 5, 2: 40, 3: math.inf}  # words in a shingle, and in the longest text that has such shingles
 GROUP_TEXTS, GROUP_WORDS = 1024, 1 << 20  # busy buckets are cut into groups of about this size
 _SEEDS = mix(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _HASHES_AT_ONCE = 1 << 17  # they stay in the processor's cache
 
 
-def order_sketches(words: np.ndarray) -> np.ndarray:
-    """The Order MinHash sketches of a text, given the hashes of its words; none without words."""
-    shingles = shingles_of(words)
+def order_sketches(words: np.ndarray, at_least: float = SIMILARITY) -> np.ndarray:
+    """The Order MinHash sketches of a text, given the hashes of its words; none without words.
+
+    A text near a limit of ``WIDTHS`` has sketches of both widths, so any two texts whose
+    lengths allow the similarity ``at_least`` have a width in common.
+    """
+    limits = [0, *WIDTHS.values()]
+    return np.concatenate([np.empty(0, np.int64)] + [
+        _sketches(shingles_of(words, width)) for width, below, limit in zip(WIDTHS, limits, limits[1:])
+        if at_least * below - 1e-9 <= len(words) <= limit and len(words)])
+
+
+def _sketches(shingles: np.ndarray) -> np.ndarray:
     n = len(shingles)
-    if not n:
-        return np.empty(0, np.int64)
     order = np.argsort(shingles, kind="stable")
     ranked = shingles[order]
     new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
@@ -202,7 +211,7 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
     Two texts are linked if an alignment matches at least ``at_least`` of the longer
     one's words.  Defined cases: equal texts are always one class, null counting as
     empty; texts without words are linked to equal texts only; texts of fewer than
-    five words have one shingle; repeated rows each get a row; a class whose ids are
+    five words are linked only if all their words are equal; repeated rows each get a row; a class whose ids are
     all null has a null id.  ``text_hash`` tells rows with the same id apart.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -213,7 +222,7 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
         for batch in batches:
             words = [word_hashes(t) for t in batch["text"]]
             yield pd.DataFrame({"h1": batch["h1"], "h2": batch["h2"], "words": [len(w) for w in words],
-                                "sketches": [order_sketches(w) for w in words]})
+                                "sketches": [order_sketches(w, at_least) for w in words]})
 
     sketched = hashed.select("h1", "h2", "text").mapInPandas(sketch, "h1 long, h2 long, words long, sketches array<long>")
     nodes = written(sketched.groupBy("h1", "h2").agg(F.first("words").alias("words"), F.first("sketches").alias("sketches"))
