@@ -75,6 +75,17 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def packed_tokens(docs: DataFrame, tokenizer_path: str, **options) -> DataFrame:
+    """The pieces of every document (see ``tokenized_pieces``) with their ids, ``sequence_id`` and ``offset``.
+
+    Only the lengths are packed; the ids are written once and joined to their places.
+    """
+    pieces = written(tokenized_pieces(docs, tokenizer_path, **options).withColumn(
+        "_place", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("_place", "length"), options.get("capacity", CAPACITY))
+    return pieces.join(places.drop("length"), "_place").drop("_place")
+
+
 def _class(length: Column, capacity: int) -> Column:
     per_sequence = F.floor(F.lit(capacity) / length)
     step = F.pow(F.lit(2.0), F.floor(F.log2(per_sequence)) - 5).cast("long")
