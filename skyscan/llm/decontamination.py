@@ -110,7 +110,8 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that contain an item; rows with null ids are judged together."""
-    id_col = options.get("id_col", "doc_id")
-    found = contained_items(docs, items, **options).select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(found, docs[id_col].eqNullSafe(found["_id"]), "left_anti")
+    """``docs`` without the rows whose text contains an item; each row is judged by its own text, whatever its id."""
+    text_col = options.get("text_col", "text")
+    texts = docs.select(F.xxhash64(text_col).alias("_hash"), text_col)
+    found = contained_items(texts, items, **options | {"id_col": "_hash"}).select("_hash").distinct()
+    return docs.join(found, F.xxhash64(docs[text_col]) == found["_hash"], "left_anti")
