@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 
 from skyscan.llm import decontamination, language, near_duplicates, packing, toxicity, vector_search
 from skyscan.llm.common import held_out_bucket, read
+from skyscan.llm.divergence import source_divergence
 from skyscan.llm.lines import dedup_lines
 from skyscan.llm.main_text import main_text
 from skyscan.llm.secret_scan import find_secrets
 from skyscan.llm.shards import balanced_shards
+from skyscan.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+
+URL_RULES = [Rule("com", "/", ALLOW), Rule("example.com", "/en/", BLOCK), Rule("www.example.com", "/en/", ALLOW),
+             Rule("net", "/es/", BLOCK), Rule("net", "/fr/", BLOCK)]
 
 
 def line_dedup(spark, folder):
@@ -85,3 +90,14 @@ def page_texts(spark, folder):
 def nearest_embeddings(spark, folder):
     """For every twentieth embedding, the 20 others with the largest inner product."""
     return vector_search.nearest_vectors(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def source_word_use(spark, folder):
+    """How far the sources of each language differ in their words, and the words that stand out in each."""
+    return source_divergence(read(spark, folder, "documents"))
+
+
+def page_verdicts(spark, folder):
+    """For every web page, whether its address is accepted, and the rule that says so."""
+    return judge_urls(read(spark, folder, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
