@@ -38,6 +38,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with numbered names for all columns but the ``used`` ones, and the names to give back.
+
+    An operator that passes a table's other columns through can then name its helper columns freely.
+    """
+    names = {f"other {i}": c for i, c in enumerate(df.columns) if c not in used}
+    numbered = {c: n for n, c in names.items()}
+    return df.toDF(*[numbered.get(c, c) for c in df.columns]), names
+
+
 def held_out_bucket(doc_id: Column, buckets: int) -> Column:
     """``crc32`` of the id's text modulo ``buckets``; null ids count as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % buckets

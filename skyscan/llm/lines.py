@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyscan.llm.common import written
+from skyscan.llm.common import set_aside, written
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -42,6 +42,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_col:
     rows with a null id neither count nor lose lines; all other columns pass
     through, except that columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
+    docs, names = set_aside(docs.drop("n_lines", "n_dropped"), id_col, text_col)
     key = F.col("_line._key")
     long_lines = F.filter(
         F.transform(split_lines(F.col(text_col)), lambda line, i: F.struct(i.alias("pos"), line_key(line).alias("_key"))),
@@ -56,7 +57,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_col:
                      .where(F.col("_docs") >= min_docs), "common-lines")
     dropped = (lines.join(common, ["_h1", "_h2"]).where(F.col("_id") != F.col("_keeper"))
                .groupBy("_id").agg(F.collect_set("_pos").alias("_drop")))
-    whole = docs.drop("n_lines", "n_dropped").withColumn("_lines", split_lines(F.col(text_col)))
+    whole = docs.withColumn("_lines", split_lines(F.col(text_col)))
     size = F.size("_lines")
     stay = F.array_except(F.sequence(F.lit(0), size - 1), F.col("_drop"))
     # Rows that share an id may differ in length, so only positions inside the row's own text count.
@@ -69,4 +70,4 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_col:
         text_col: text,
         "n_lines": size.cast("long"),
         "n_dropped": F.when(untouched, F.lit(0)).otherwise(size - F.size("_stay")).cast("long"),
-    }).drop("_lines", "_id", "_drop", "_stay")
+    }).drop("_lines", "_id", "_drop", "_stay").withColumnsRenamed(names)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyscan.llm.common import written
+from skyscan.llm.common import set_aside, written
 from skyscan.operators.ordered import previous_row
 
 _NOT_TEXT = frozenset(
@@ -181,7 +181,8 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     ``main_text`` is replaced.
     """
     url = F.coalesce(F.col(url_col), F.lit(""))
-    keyed = pages.drop("main_text").withColumn("_page", F.xxhash64(url_col, html_col))
+    pages, names = set_aside(pages.drop("main_text"), url_col, html_col)
+    keyed = pages.withColumn("_page", F.xxhash64(url_col, html_col))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -211,4 +212,4 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
         return pd.Series(out, dtype=object)
 
     return keyed.join(templates, keyed["_page"] == templates["page"], "left").withColumn(
-        "main_text", text(F.col(html_col), F.col("template"))).drop("_page", "template").drop(templates["page"])
+        "main_text", text(F.col(html_col), F.col("template"))).drop("_page", "template").drop(templates["page"]).withColumnsRenamed(names)

@@ -5,7 +5,9 @@ among the text's three-word shingles (shorter ones for short texts), each labell
 how often it occurred before, and keeps the two in text order; so texts that agree in
 content and in order share sketches, and reordered ones do not.  Within a bucket of equal
 sketches every text is first compared with two leaders, which joins nearly all copies.
-Then all texts of the bucket that are still in different classes are compared.
+Then all texts of the bucket that are still in different classes are compared.  Where a bucket
+is busy, as with a passage that thousands of texts quote, its texts are first dealt anew by
+sketches of more and shorter shingles, which a common passage does not fill.
 Candidates are verified by aligning their words within the band that the similarity leaves.
 Classes are the connected components of the verified links.
 """
@@ -22,15 +24,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyscan.llm.common import written
+from skyscan.llm.common import set_aside, written
 from skyscan.llm.components import connected_components
 from skyscan.llm.text import mix, shingles_of, word_hashes
 
 SIMILARITY = 0.8
 SKETCHES = 48  # two texts that just reach the similarity share none about once in a hundred times
 WIDTHS = {1: 5, 2: 40, 3: math.inf}  # words in a shingle, and in the longest text that has such shingles
-GROUP_TEXTS, GROUP_WORDS = 1024, 1 << 20  # busy buckets are cut into groups of about this size
-_SEEDS = mix(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+BUSY = 64  # texts from which a bucket is dealt anew
+# For that, single words are the shingles.  Texts that just reach the similarity have the same 8 smallest of them for one
+# seed in 25, so they miss each other less than once in a hundred times; texts that are half the same, for one in 6,000.
+FINE_SKETCHES, FINE_SHINGLES = 128, {4: 24, 8: math.inf}  # shingles in a sketch, and words in the longest such text
+GROUP_TEXTS, GROUP_WORDS = 1024, 1 << 20  # groups with more than this are cut
+_SEEDS = mix(np.arange(1, max(SKETCHES, FINE_SKETCHES) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _HASHES_AT_ONCE = 1 << 17  # they stay in the processor's cache
 
 
@@ -46,14 +52,47 @@ def order_sketches(words: np.ndarray, at_least: float = SIMILARITY) -> np.ndarra
         if at_least * below - 1e-9 <= len(words) <= limit and len(words)])
 
 
-def _sketches(shingles: np.ndarray) -> np.ndarray:
+def fine_sketches(words: np.ndarray, at_least: float = SIMILARITY) -> np.ndarray:
+    """Order MinHash sketches that tell texts with a common passage apart.
+
+    Each kind of ``FINE_SHINGLES`` has its places; they hold 0 if the text's length does not call for it.
+    """
+    out, below = np.zeros((len(FINE_SHINGLES), FINE_SKETCHES), np.uint64), 0
+    labelled = _labelled(words)
+    short = (labelled >> np.uint64(32)).astype(np.uint32)
+    step = max(1, _HASHES_AT_ONCE // max(1, len(words)))
+    for kind, (taken, limit) in enumerate(FINE_SHINGLES.items()):
+        if len(words) and at_least * below - 1e-9 <= len(words) <= limit:
+            for start in range(0, FINE_SKETCHES, step):
+                seeds = _SEEDS[start:min(start + step, FINE_SKETCHES), None]
+                hashes = (short ^ seeds.astype(np.uint32)) * ((seeds >> np.uint64(32)).astype(np.uint32) | np.uint32(1))
+                if taken < len(words):
+                    places = np.sort(np.argpartition(hashes, taken - 1, axis=1)[:, :taken], axis=1)
+                else:
+                    places = np.broadcast_to(np.arange(len(words)), hashes.shape)
+                sketch = seeds[:, 0] + np.uint64(taken)
+                for shingle in labelled[places].T:
+                    sketch = mix(sketch * np.uint64(3) + shingle)
+                out[kind, start:start + len(seeds)] = sketch
+        below = limit
+    return out.reshape(-1).view(np.int64)
+
+
+def _labelled(shingles: np.ndarray) -> np.ndarray:
+    """A hash per shingle and the number of its earlier occurrences."""
     n = len(shingles)
     order = np.argsort(shingles, kind="stable")
     ranked = shingles[order]
-    new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
+    new = np.concatenate(([True], ranked[1:] != ranked[:-1]))[:n]
     run_start = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     labelled = np.empty(n, np.uint64)
     labelled[order] = mix(ranked + (np.arange(n) - run_start).astype(np.uint64))
+    return labelled
+
+
+def _sketches(shingles: np.ndarray) -> np.ndarray:
+    n = len(shingles)
+    labelled = _labelled(shingles)
     short = (labelled >> np.uint64(32)).astype(np.uint32)  # half a hash is enough to pick the smallest
     out = np.empty(SKETCHES, np.uint64)
     step = max(1, _HASHES_AT_ONCE // n)
@@ -135,8 +174,10 @@ def _links_in_group(rows: pd.DataFrame, at_least: float) -> Iterator[tuple[int,
 
     Most pairs need no alignment: each text has a bit for every remainder of its word
     hashes, set if an odd number of words has it, and two texts differ in at least as many
-    words as bits.
+    words as bits.  Two texts that agree in a sketch before this bucket's ``slot`` meet in that
+    one's bucket; ``marks`` holds part of every sketch.
     """
+    slot, marks = int(rows["slot"].iloc[0]), np.stack([np.frombuffer(m, np.uint32) for m in rows["marks"]])
     words = [word_hashes(text) for text in rows["text"]]
     sizes = np.array([len(w) for w in words])
     bits = 1 << int(8 * sizes.max()).bit_length()
@@ -148,6 +189,8 @@ def _links_in_group(rows: pd.DataFrame, at_least: float) -> Iterator[tuple[int,
         may_differ = sizes[i] + sizes[rest] - 2 * np.ceil(at_least * np.maximum(sizes[i], sizes[rest]) - 1e-9)
         meet = (classes[rest] != classes[i]) & (longest[rest] | longest[i]) & ((side[rest] != side[i]) | (side[i] == 0))
         others = np.flatnonzero(meet & (may_differ >= 0))
+        earlier = (marks[rest][others, :slot] == marks[i, :slot]) & (marks[i, :slot] != 0)
+        others = others[~earlier.any(1)]
         others = others[np.bitwise_count(odd[rest][others] ^ odd[i]).sum(1) <= may_differ[others]] + i + 1
         for j in others.tolist():
             if classes[i] != classes[j] and _aligned(words[i], words[j], at_least):
@@ -158,7 +201,7 @@ def _links_in_group(rows: pd.DataFrame, at_least: float) -> Iterator[tuple[int,
 def _links_between_classes(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
     """``a, b``: classes that hold similar texts, from all pairs of ``members`` in a common bucket.
 
-    ``members`` holds ``bucket, node, words, class``.  Only texts of about the same length meet:
+    ``members`` holds ``bucket, slot, node, words, class`` and ``texts`` holds ``node, text, marks``.  Only texts of about the same length meet:
     each is in the band of its length and in the next one.  Busy buckets are cut into
     parts, and each two parts meet in a group of their own.
     """
@@ -172,7 +215,7 @@ def _links_between_classes(members: DataFrame, texts: DataFrame, at_least: float
     met = banded.join(several, ["bucket", "band"]).withColumn("part", part).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     met = met.select(
-        F.xxhash64("bucket", "band", F.least("part", "other"), F.greatest("part", "other")).alias("group"), "node", "class",
+        F.xxhash64("bucket", "band", F.least("part", "other"), F.greatest("part", "other")).alias("group"), "node", "class", "slot",
         F.signum(F.col("part") - F.col("other")).cast("int").alias("side"), (F.col("own") == F.col("band")).alias("longest"))
     grouped = met.join(texts, "node").repartition("group").sortWithinPartitions("group")
 
@@ -198,7 +241,20 @@ def _links_between_classes(members: DataFrame, texts: DataFrame, at_least: float
         if waiting:
             yield links(pd.concat(waiting))
 
-    return grouped.select("group", "class", "side", "longest", "text").mapInPandas(compare, "a long, b long")
+    return grouped.select("group", "class", "slot", "side", "longest", "text", "marks").mapInPandas(compare, "a long, b long")
+
+
+def _links_of_busy(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
+    """``a, b``: classes that hold similar texts, among the texts of busy buckets (``node, words, class``)."""
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sketches = [fine_sketches(word_hashes(text), at_least) for text in batch.pop("text")]
+            yield batch.assign(buckets=sketches, marks=[s.astype(np.uint32).tobytes() for s in sketches])
+
+    sketched = written(members.join(texts, "node").mapInPandas(
+        sketch, "node long, words long, class long, buckets array<long>, marks binary"), "fine_sketches")
+    dealt = sketched.select(F.posexplode("buckets").alias("slot", "bucket"), "node", "words", "class").where("bucket != 0")
+    return _links_between_classes(dealt, texts.join(sketched.select("node", "marks"), "node"), at_least)
 
 
 def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str = "doc_id",
@@ -229,7 +285,7 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
                     .withColumn("node", F.monotonically_increasing_id()), "texts")
     members = nodes.select(F.explode("sketches").alias("bucket"), "node", "words")
     # Written, because a join with a table can be split at a very busy bucket; one with an aggregation cannot.
-    shared = written(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "shared")
+    shared = written(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared")
     members = written(members.join(shared, "bucket"), "buckets")
     near = nodes.join(members.select("node").distinct(), "node").select("node", "h1", "h2")
     texts = written(hashed.select("h1", "h2", "text").join(near, ["h1", "h2"]).groupBy("node").agg(
@@ -261,7 +317,11 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
         return classes.join(step, "class", "left").withColumn("class", F.coalesce("component", "class")).drop("component")
 
     classes = written(joined(joined(near.select("node", F.col("node").alias("class")), components), merged), "classes")
-    last = connected_components(_links_between_classes(members.join(classes, "node"), texts, at_least))
+    members = members.join(classes, "node")
+    quiet = members.where(F.col("n") <= BUSY).select("bucket", F.lit(0).alias("slot"), "node", "words", "class")
+    links = _links_between_classes(quiet, texts.withColumn("marks", F.lit(b"")), at_least).union(_links_of_busy(
+        members.where(F.col("n") > BUSY).select("node", "words", "class").distinct(), texts, at_least))
+    last = connected_components(links)
     of_text = nodes.join(joined(classes, last), "node", "left").select("h1", "h2", F.coalesce("class", "node").alias("node"))
     rows = hashed.select("id", "h1", "h2").join(of_text, ["h1", "h2"])
     smallest = F.struct(F.col("id").isNull(), "id", F.col("h1"))
@@ -274,6 +334,7 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
 def drop_near_duplicates(docs: DataFrame, at_least: float = SIMILARITY, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """``docs`` with one row left of every class of near duplicates; its columns are unchanged."""
+    docs, names = set_aside(docs, id_col, text_col)
     classes = duplicate_classes(docs, at_least, id_col, text_col)
     kept = written(classes.where("stays").groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.count(F.lit(1)).alias("_rows")), "kept")
@@ -283,4 +344,4 @@ def drop_near_duplicates(docs: DataFrame, at_least: float = SIMILARITY, id_col:
         return docs.join(rows, docs[id_col].eqNullSafe(rows["_id"]) & same_text)
 
     repeated = of(kept.where("_rows > 1")).dropDuplicates(["_id", "_hash"])
-    return of(kept.where("_rows = 1")).union(repeated).drop("_id", "_hash", "_rows")
+    return of(kept.where("_rows = 1")).union(repeated).drop("_id", "_hash", "_rows").withColumnsRenamed(names)

@@ -17,6 +17,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyscan.llm.common import set_aside
+
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -128,7 +130,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     searched if any of them is a candidate; repeated rows stay; a column named
     ``secrets`` is replaced.
     """
-    docs = docs.drop("secrets")
+    docs, names = set_aside(docs.drop("secrets"), id_col, text_col)
     found = candidates(docs, rules, id_col, text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     indexed = {rule.kind for rule in rules if trigram_query(rule.pattern)}
@@ -141,4 +143,4 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     keyed = F.transform(reduce(F.concat, per_rule), lambda s: F.struct(
         s["start"].alias("start"), order[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     spans = F.transform(F.array_sort(keyed), lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    return joined.withColumn("secrets", spans.cast(f"array<{SPAN}>")).drop("_kinds")
+    return joined.withColumn("secrets", spans.cast(f"array<{SPAN}>")).drop("_kinds").withColumnsRenamed(names)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyscan.llm import language, near_duplicates, toxicity
 from skyscan.llm.common import prepare
-from skyscan.llm.near_duplicates import drop_near_duplicates, duplicate_classes, order_sketches, similarity
+from skyscan.llm.near_duplicates import fine_sketches, drop_near_duplicates, duplicate_classes, order_sketches, similarity
 from skyscan.llm.vector_search import nearest_vectors
 
 SYLLABLES = {"xx": "ka lo mi ta ru", "yy": "schu er ung bä gei"}
@@ -101,17 +101,27 @@ def test_copies_among_texts_of_shared_passages(spark, monkeypatch):
     assert all(got[i] == got[1000 + i] for i in range(100)) and len(set(got.values())) > 800
 
 
-@pytest.mark.parametrize("length", [5, 10, 20, 45, 200, 1000])
-def test_similar_texts_share_a_sketch(length):
+@pytest.mark.parametrize("sketches", [order_sketches, fine_sketches])
+@pytest.mark.parametrize("length", [5, 10, 20, 28, 45, 200, 1000])
+def test_similar_texts_share_a_sketch(length, sketches):
     rng, missed = np.random.default_rng(7), 0
     for _ in range(400):
         words = rng.integers(1, 1 << 60, length).astype(np.uint64)
         other = words.copy()
         other[rng.choice(length, length // 5, replace=False)] = rng.integers(1, 1 << 60, length // 5).astype(np.uint64)
-        missed += not set(order_sketches(words).tolist()) & set(order_sketches(other).tolist())
+        missed += not (set(sketches(words).tolist()) & set(sketches(other).tolist())) - {0}
     assert missed <= 8
 
 
+def test_texts_with_a_common_passage_seldom_share_a_fine_sketch():
+    rng, met = np.random.default_rng(8), 0
+    passage = rng.integers(1, 1 << 60, 100).astype(np.uint64)
+    for _ in range(400):
+        a, b = (fine_sketches(np.concatenate([passage, rng.integers(1, 1 << 60, 100).astype(np.uint64)])) for _ in range(2))
+        met += bool((set(a.tolist()) & set(b.tolist())) - {0})
+    assert met <= 20
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     x = np.round(rng.standard_normal((3000, 24)), 3)
