@@ -36,7 +36,8 @@ from skyscan.sources.sinks import write_partitioned, write_sentences, write_surv
 from skyscan.sources.tables import load, read_table, read_written, table_path
 from skyscan.streaming import packets as _pstream
 from skyscan.streaming import telemetry as _tstream
-from skyscan.streaming.geotag import GEOTAG_COLUMNS, run_geotag_stream
+from skyscan.streaming.geotag import read_geotags, run_geotag_stream
+from skyscan.streaming.lost_links import read_lost_links, start_last_signs
 
 
 def _load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -434,6 +435,12 @@ def link_loss_stream(spark, folder):
     return read_written(spark, f"{out}/alerts", _tstream.ALERT_SCHEMA)
 
 
+def lost_link_stream(spark, folder):
+    out = work_dir(spark, "lost_links")
+    start_last_signs(_stream(spark, folder, "telemetry"), f"{out}/signs", f"{out}/_checkpoint").awaitTermination()
+    return read_lost_links(spark, f"{out}/signs")
+
+
 def paced_telemetry_replay(spark, folder):
     out = work_dir(spark, "paced_replay")
     q = _tstream.start_paced_replay(_stream(spark, folder, "telemetry"), f"{out}/rows", f"{out}/_checkpoint",
@@ -478,13 +485,13 @@ def peak_signal_watermarked_stream(spark, folder):
     q = _pstream.start_watermarked_peaks(_stream(spark, folder, "packets"), names, f"{out}/rows",
                                          f"{out}/_checkpoint")
     q.awaitTermination()
-    return _pstream.read_epoch_table(spark, f"{out}/rows", ["capture_id", "ts_sec", "label", "signal"])
+    return _pstream.read_peaks(spark, f"{out}/rows")
 
 
 def geotag_stream(spark, folder):
     out = work_dir(spark, "geotag_stream")
     run_geotag_stream(_stream(spark, folder, "packets"), _stream(spark, folder, "telemetry"), out)
-    return _pstream.read_epoch_table(spark, f"{out}/rows", GEOTAG_COLUMNS)
+    return read_geotags(spark, out)
 
 
 def capture_inventory(spark, folder):

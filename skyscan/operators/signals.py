@@ -7,7 +7,7 @@ frequency)`` and labels are attached to that much smaller table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyscan.functions.radio import signal_label, wifi_channel
@@ -19,7 +19,7 @@ LABEL_PARTS = ["capture_id", "sourcemac", "frequency"]
 PARTIAL_KEY = ["capture_id", "ts_sec", "sourcemac", "frequency"]
 
 
-def survey_partials(packets: DataFrame) -> DataFrame:
+def survey_partials(packets: DataFrame, *more: Column) -> DataFrame:
     """Valid packets reduced per capture, second, address and frequency, in one aggregation.
 
     Holds the strongest signal and, for each position column, the non-null
@@ -28,14 +28,22 @@ def survey_partials(packets: DataFrame) -> DataFrame:
     halves of the survey derive from this table: signals directly, positions by
     a second reduction per second.  The partial results are associative, so
     repeated rows change nothing and late rows only refine them (the same table
-    is kept as streaming state).
+    is kept as streaming state).  ``more`` aggregates are added as they are.
     """
     valid = valid_packets(packets)
     seen = {c: F.when(F.col(c).isNotNull(), F.col("packet_id")) for c in POSITION}
     return valid.groupBy(*PARTIAL_KEY).agg(
         F.max("signal").alias("signal"),
         *[F.max_by(c, seen[c]).alias(f"_{c}") for c in POSITION],
-        *[F.max(seen[c]).alias(f"_{c}_id") for c in POSITION])
+        *[F.max(seen[c]).alias(f"_{c}_id") for c in POSITION], *more)
+
+
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """One row per key from partial tables of separate packets; ``packets`` counts add up."""
+    return partials.groupBy(*PARTIAL_KEY).agg(
+        F.max("signal").alias("signal"), F.sum("packets").alias("packets"),
+        *[F.max_by(f"_{c}", f"_{c}_id").alias(f"_{c}") for c in POSITION],
+        *[F.max(f"_{c}_id").alias(f"_{c}_id") for c in POSITION])
 
 
 def positions_from_partials(partials: DataFrame) -> DataFrame:

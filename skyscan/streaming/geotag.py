@@ -10,13 +10,13 @@ Repeated packets are dropped by their key, also across micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyscan.plans.flight import geotag_packets
-from skyscan.sources.tables import read_table
+from skyscan.sources.tables import read_table, read_written
 
-GEOTAG_COLUMNS = ["capture_id", "packet_id", "ts_sec", "fix_seq", "fix_ts_ms", "lat_deg", "lon_deg",
-                  "alt_m", "heading_deg"]
+GEOTAGS = ("capture_id string, packet_id long, ts_sec long, fix_seq long, fix_ts_ms long, lat_deg double, lon_deg double, "
+           "alt_m double, heading_deg double")
 
 
 def run_geotag_stream(packet_stream: DataFrame, telemetry_stream: DataFrame, output_path: str) -> None:
@@ -39,3 +39,8 @@ def run_geotag_stream(packet_stream: DataFrame, telemetry_stream: DataFrame, out
     (packet_stream.select("capture_id", "packet_id", "ts_sec").dropDuplicates(["capture_id", "packet_id"])
      .writeStream.foreachBatch(tag).option("checkpointLocation", f"{output_path}/_packets")
      .trigger(availableNow=True).start().awaitTermination())
+
+
+def read_geotags(spark: SparkSession, output_path: str) -> DataFrame:
+    """The packets tagged so far by ``run_geotag_stream``."""
+    return read_written(spark, f"{output_path}/rows", GEOTAGS)

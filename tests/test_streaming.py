@@ -114,7 +114,7 @@ def test_watermarked_peaks_are_final_and_unique(spark, small, scratch):
     _land_files(p, scratch, 3)
     out, ck = f"{scratch}/rows", f"{scratch}/ck"
     ps.start_watermarked_peaks(_stream(spark, scratch, "packets"), names, out, ck).awaitTermination()
-    got = ps.read_epoch_table(spark, out, ["capture_id", "ts_sec", "label", "signal"])
+    got = ps.read_peaks(spark, out)
     keys = got.groupBy("capture_id", "ts_sec", "label").count()
     assert keys.where("count > 1").isEmpty()
     batch = peak_signal(p, names)
@@ -140,7 +140,7 @@ def test_paced_replay_keeps_every_row(spark, small, scratch):
 def test_geotag_stream_equals_batch(spark, small, scratch):
     """Every packet once, also without a time, from an older flight that arrives last, and at the very end."""
     from skyscan.plans.flight import geotag_packets
-    from skyscan.streaming.geotag import GEOTAG_COLUMNS, run_geotag_stream
+    from skyscan.streaming.geotag import read_geotags, run_geotag_stream
     p, t = load(spark, small, "packets", "telemetry")
     newest = p.agg(F.max("capture_id")).first()[0]
     os.makedirs(f"{scratch}/t/in")
@@ -149,7 +149,7 @@ def test_geotag_stream_equals_batch(spark, small, scratch):
         part.union(part.limit(3)).coalesce(1).write.mode("append").parquet(f"{scratch}/packets.parquet")
         run_geotag_stream(read_table(spark, f"{scratch}/packets.parquet", "packets", streaming=True, max_files_per_trigger=1),
                           _stream(spark, f"{scratch}/t", "telemetry"), f"{scratch}/out")
-    got = ps.read_epoch_table(spark, f"{scratch}/out/rows", GEOTAG_COLUMNS)
+    got = read_geotags(spark, f"{scratch}/out")
     want = geotag_packets(p, t)
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
 
