@@ -44,3 +44,20 @@ def test_flight_survey_uses_telemetry_positions(spark):
     assert (rows[1002].Latitude, rows[1002].Heading) == (11.0, 0.0)
     tagged = {r.packet_id: r.fix_seq for r in geotag_packets(p, t).collect()}
     assert tagged == {1: None, 2: 2, 3: 2, 4: 3}
+
+
+def test_stream_reads_only_the_hours_it_needs(spark, scratch):
+    """Fixes every ten minutes for 20 hours, but none in hours 5 to 7; the first heartbeat comes in hour 2."""
+    from skyscan.streaming.geotag import fixes_for, keep_fixes
+    rows = [(i, i * 600_000, GPI, i, 1, 1, 1, 1, 1) for i in range(120) if not 30 <= i < 48]
+    rows.append((13, 7_800_000, "HEARTBEAT", *[None] * 6))
+    for epoch in range(2):
+        keep_fixes(builders.telemetry(spark, [r for r in rows if r[0] % 2 == epoch]), scratch, epoch)
+
+    def hours(*packet_hours):
+        packets = spark.createDataFrame([("cap", 1, 3600 * h + 30) for h in packet_hours] + [("cap", 2, None), ("other", 3, 3600)],
+                                        "capture_id string, packet_id long, ts_sec long")
+        return sorted({r.ts_ms // 3_600_000 for r in fixes_for(packets, scratch).collect()})
+
+    assert hours(0, 1) == [] and hours(2) == [2] and hours(3) == [2, 3]
+    assert hours(6) == [4] and hours(8) == [4, 8] and hours(100) == [19]
