@@ -99,7 +99,10 @@ def fit(spectra: list[np.ndarray], labels: list[str], landmarks: int = 128, ridg
     mean_x, mean_y = (weight * features).sum(0), (weight * targets).sum(0)
     x, y = features - mean_x, targets - mean_y
     beta = np.linalg.solve(x.T @ (weight * x) + ridge * np.eye(x.shape[1]) / len(x), x.T @ (weight * y))
-    return KernelModel(languages, (incidence @ (project @ beta)).astype(np.float32), mean_y - mean_x @ beta)
+    per_landmark = project @ beta
+    # In parts, because a product with 64-bit numbers copies its 32-bit side.
+    weights = np.concatenate([(part @ per_landmark).astype(np.float32) for part in np.array_split(incidence, 64)])
+    return KernelModel(languages, weights, mean_y - mean_x @ beta)
 
 
 def learn(docs: DataFrame, label_col: str = "lang", text_col: str = "text", rows_per_language: int = 600) -> KernelModel:
