@@ -201,18 +201,16 @@ def _links_in_group(rows: pd.DataFrame, at_least: float) -> Iterator[tuple[int,
 def _links_between_classes(members: DataFrame, texts: DataFrame, at_least: float) -> DataFrame:
     """``a, b``: classes that hold similar texts, from all pairs of ``members`` in a common bucket.
 
-    ``members`` holds ``bucket, slot, node, words, class`` and ``texts`` holds ``node, text, marks``.  Only texts of about the same length meet:
-    each is in the band of its length and in the next one.  Busy buckets are cut into
+    ``members`` holds ``bucket, slot, node, words, class, own, band`` and ``texts`` holds ``node, text, marks``.
+    Texts meet within a bucket and band, if it is the ``own`` one of either.  Busy buckets are cut into
     parts, and each two parts meet in a group of their own.
     """
-    own = F.floor(F.log("words") / -math.log(at_least) + 1e-9) if at_least < 1 else F.col("words")
-    banded = members.withColumn("own", own.cast("long")).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
-    several = written(banded.groupBy("bucket", "band").agg(
+    several = written(members.groupBy("bucket", "band").agg(
         F.min("class").alias("least"), F.max("class").alias("most"), F.max("own").alias("longest"),
         F.ceil(F.greatest(F.count(F.lit(1)) / GROUP_TEXTS, F.sum("words") / GROUP_WORDS)).cast("int").alias("parts"))
         .where("least != most and longest = band").select("bucket", "band", "parts"), "several")
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    met = banded.join(several, ["bucket", "band"]).withColumn("part", part).withColumn(
+    met = members.join(several, ["bucket", "band"]).withColumn("part", part).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     met = met.select(
         F.xxhash64("bucket", "band", F.least("part", "other"), F.greatest("part", "other")).alias("group"), "node", "class", "slot",
@@ -254,6 +252,7 @@ def _links_of_busy(members: DataFrame, texts: DataFrame, at_least: float) -> Dat
     sketched = written(members.join(texts, "node").mapInPandas(
         sketch, "node long, words long, class long, buckets array<long>, marks binary"), "fine_sketches")
     dealt = sketched.select(F.posexplode("buckets").alias("slot", "bucket"), "node", "words", "class").where("bucket != 0")
+    dealt = dealt.withColumns({"own": F.lit(0), "band": F.lit(0)})  # texts that share a fine sketch seldom differ much in length
     return _links_between_classes(dealt, texts.join(sketched.select("node", "marks"), "node"), at_least)
 
 
@@ -318,7 +317,11 @@ def duplicate_classes(docs: DataFrame, at_least: float = SIMILARITY, id_col: str
 
     classes = written(joined(joined(near.select("node", F.col("node").alias("class")), components), merged), "classes")
     members = members.join(classes, "node")
-    quiet = members.where(F.col("n") <= BUSY).select("bucket", F.lit(0).alias("slot"), "node", "words", "class")
+    # Only texts of about the same length can be similar: each is in the band of its length and in the next one.
+    own = F.floor(F.log("words") / -math.log(at_least) + 1e-9) if at_least < 1 else F.col("words")
+    quiet = members.where(F.col("n") <= BUSY).select(
+        "bucket", F.lit(0).alias("slot"), "node", "words", "class", own.cast("long").alias("own")).withColumn(
+        "band", F.explode(F.array("own", F.col("own") + 1)))
     links = _links_between_classes(quiet, texts.withColumn("marks", F.lit(b"")), at_least).union(_links_of_busy(
         members.where(F.col("n") > BUSY).select("node", "words", "class").distinct(), texts, at_least))
     last = connected_components(links)
