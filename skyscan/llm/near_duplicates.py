@@ -32,9 +32,9 @@ SIMILARITY = 0.8
 SKETCHES = 48  # two texts that just reach the similarity share none about once in a hundred times
 WIDTHS = {1: 5, 2: 40, 3: math.inf}  # words in a shingle, and in the longest text that has such shingles
 BUSY = 64  # texts from which a bucket is dealt anew
-# For that, single words are the shingles.  Texts that just reach the similarity have the same 8 smallest of them for one
-# seed in 25, so they miss each other less than once in a hundred times; texts that are half the same, for one in 6,000.
-FINE_SKETCHES, FINE_SHINGLES = 128, {4: 24, 8: math.inf}  # shingles in a sketch, and words in the longest such text
+# For that, single words are the shingles.  Texts that just reach the similarity have the same 7 smallest of them for one
+# seed in 17, so they miss each other about once in a hundred times; texts that are half the same, for one in 2,000.
+FINE_SKETCHES, FINE_SHINGLES = 96, {4: 24, 7: math.inf}  # shingles in a sketch, and words in the longest such text
 GROUP_TEXTS, GROUP_WORDS = 1024, 1 << 20  # groups with more than this are cut
 _SEEDS = mix(np.arange(1, max(SKETCHES, FINE_SKETCHES) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _HASHES_AT_ONCE = 1 << 17  # they stay in the processor's cache
@@ -251,7 +251,8 @@ def _links_of_busy(members: DataFrame, texts: DataFrame, at_least: float) -> Dat
 
     sketched = written(members.join(texts, "node").mapInPandas(
         sketch, "node long, words long, class long, buckets array<long>, marks binary"), "fine_sketches")
-    dealt = sketched.select(F.posexplode("buckets").alias("slot", "bucket"), "node", "words", "class").where("bucket != 0")
+    placed = F.filter(F.transform("buckets", lambda b, i: F.struct(i.alias("slot"), b.alias("bucket"))), lambda x: x["bucket"] != 0)
+    dealt = sketched.select(F.inline(placed), "node", "words", "class")
     dealt = dealt.withColumns({"own": F.lit(0), "band": F.lit(0)})  # texts that share a fine sketch seldom differ much in length
     return _links_between_classes(dealt, texts.join(sketched.select("node", "marks"), "node"), at_least)
 
