@@ -7,6 +7,7 @@ import sqlite3
 
 import pytest
 
+from skyscan import jobs
 from skyscan.plans.survey import signal_survey
 from skyscan.sources.kismet import read_capture_table
 from skyscan.streaming.live import read_live_survey, update_live_survey
@@ -76,3 +77,11 @@ def test_lost_links(spark, scratch):
     assert arrive("d", [("x", 4, 4500, hb, *none), ("x", 3, 4400, gpi, 0, 0, 1, 1, 1, 1)]) == set()
     assert arrive("e", [("x", 3, 1, hb, *none), ("z", 1, 9000, hb, *none)]) == {("x", 4, 4500, 1.0, 2.0, 3.0)}
     assert arrive("f", [("z", 5, 20_000, gpi, None, 1, 1, 1, 1, 1)]) == {("x", 4, 4500, 1.0, 2.0, 3.0), ("z", 1, 9000, None, None, None)}
+
+
+@pytest.mark.parametrize("job", ["peak_signal_stream", "track_stream", "capture_progress_stream", "peak_signal_watermarked_stream",
+                                 "geotag_stream", "lost_link_stream"])
+def test_streams_over_empty_tables(spark, scratch, job):
+    for name in ("packets", "devices", "telemetry"):
+        getattr(builders, name)(spark, []).write.parquet(f"{scratch}/{name}.parquet")
+    assert getattr(jobs, job)(spark, scratch).isEmpty()
