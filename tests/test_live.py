@@ -80,8 +80,8 @@ def test_lost_links(spark, scratch):
 
 
 @pytest.mark.parametrize("job", ["peak_signal_stream", "track_stream", "capture_progress_stream", "peak_signal_watermarked_stream",
-                                 "geotag_stream", "lost_link_stream"])
-def test_streams_over_empty_tables(spark, scratch, job):
+                                 "geotag_stream", "lost_link_stream", "rf_fingerprint_clusters"])
+def test_jobs_over_empty_tables(spark, scratch, job):
     for name in ("packets", "devices", "telemetry"):
         getattr(builders, name)(spark, []).write.parquet(f"{scratch}/{name}.parquet")
     assert getattr(jobs, job)(spark, scratch).isEmpty()
