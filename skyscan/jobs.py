@@ -114,7 +114,8 @@ def signal_matrix(spark, folder):
 def survey_csv_export(spark, folder):
     p, d = _load(spark, folder, "packets", "devices")
     require_packets(p)
-    lines = _exported(_survey.survey_csv_lines(p, d), "survey_csv_lines")
+    partials = _exported(_signals.survey_partials(p), "survey_partials")  # the only pass over the packets
+    lines = _exported(_survey.survey_csv_lines(partials, d), "survey_csv_lines")
     write_survey_csv(lines, work_dir(spark, "survey_csv"))
     return lines
 

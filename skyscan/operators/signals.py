@@ -83,13 +83,18 @@ def peak_signal(packets: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def label_catalog(packets: DataFrame, names: DataFrame) -> DataFrame:
-    """Every label of each capture with its parts, first second and column rank.
+    """Every label of each capture with its parts, first second and column rank."""
+    return catalog_of_heard(valid_packets(packets), names)
+
+
+def catalog_of_heard(heard: DataFrame, names: DataFrame) -> DataFrame:
+    """The label catalog of ``heard``, any table with ``ts_sec`` and the parts of a label.
 
     Ranks follow the first second, ties by label in code-point order; they are
     numbered with a distributed row index, so a capture with very many labels
     is not ranked in a single task.
     """
-    first = (valid_packets(packets).groupBy(*LABEL_PARTS).agg(F.min("ts_sec").alias("first_ts")))
+    first = heard.groupBy(*LABEL_PARTS).agg(F.min("ts_sec").alias("first_ts"))
     named = attach_names(first, names).withColumn("name", F.coalesce("name", F.lit("NaN")))
     cat = named.select(
         "capture_id", signal_label("name", "sourcemac", "frequency").alias("label"),

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyscan.operators.ordered import row_index
-
 KEY = ["capture_id", "seq"]
 HEARTBEAT = "HEARTBEAT"
 POSITION_MESSAGE = "GLOBAL_POSITION_INT"
@@ -114,16 +110,6 @@ def position_rejects(telemetry: DataFrame) -> DataFrame:
     return rejects
 
 
-def fold_length(alpha: float) -> int:
-    """Rows of history after which older speeds no longer change a double result.
-
-    A speed ``k`` rows back is weighted by ``(1 - alpha) ** k``; beyond
-    ``2 ** -75`` relative to the newest term it lies far below the last bit, so a
-    recurrence restarted from 0 that many rows back reaches the same double.
-    """
-    return int(math.ceil(-75 * math.log(2) / math.log(1.0 - alpha))) + 1
-
-
 def ema_step(alpha: float):
     """The bridge's update of the smoothed speed, exactly as it evaluates it."""
     keep = 1 - alpha
@@ -133,44 +119,59 @@ def ema_step(alpha: float):
     return step
 
 
-def _ema_block(alpha: float):
-    step = ema_step(alpha)
-
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("_fix", kind="stable")
-        ema, out = 0.0, []
-        for s in frame["speed_ms"].to_numpy():
-            ema = step(ema, float(s))
-            out.append(ema)
-        frame = frame.assign(speed_ema=out)
-        return frame[~frame["_halo"]].drop(columns=["_fix", "_eblk", "_halo"])
+def _starting_speeds(alpha: float):
+    def run(blocks: pd.DataFrame) -> pd.DataFrame:
+        starts, value = [], 0.0
+        blocks = blocks.sort_values("_blk")
+        for fixes, end in zip(blocks["fixes"], blocks["end"]):
+            starts.append(value)
+            value = end + (1 - alpha) ** fixes * value
+        return blocks.assign(start=starts)[["capture_id", "_blk", "start"]]
     return run
 
 
+def block_starts(fixes: DataFrame, alpha: float) -> DataFrame:
+    """The smoothed speed before each block's first fix: ``capture_id, _blk, start``.
+
+    Each update is a linear step ``x -> a * x + b``, and so is a run of them: a block of
+    ``n`` fixes takes ``x`` to ``(1 - alpha) ** n * x + end``, where ``end`` is its result from 0.
+    Blocks are reduced to that pair on their own; only the pairs, one for each
+    ``SEQ_PER_BLOCK`` messages, are then composed along the capture.
+    """
+    step = ema_step(alpha)
+    speeds = F.sort_array(F.collect_list(F.struct("seq", "speed_ms")))
+    blocks = fixes.groupBy("capture_id", "_blk").agg(speeds.alias("speeds")).select(
+        "capture_id", "_blk", F.size("speeds").alias("fixes"),
+        F.aggregate("speeds", F.lit(0.0), lambda x, s: step(x, s["speed_ms"])).alias("end"))
+    return blocks.groupBy("capture_id").applyInPandas(_starting_speeds(alpha), "capture_id string, _blk long, start double")
+
+
 def smooth_speed(fixes: DataFrame, alpha: float = SPEED_ALPHA) -> DataFrame:
     """Add ``speed_ema = alpha * speed_ms + (1 - alpha) * previous``, from 0, per capture in seq order.
 
-    The recurrence is sequential, so it runs as a plain loop in Arrow-batched
-    pandas groups.  Fixes are numbered per capture with a distributed row index
-    and cut into blocks of ``SEQ_PER_BLOCK`` fixes; each block also receives the
-    ``fold_length(alpha) - 1`` fixes before it and restarts the average from 0
-    there, which yields the same doubles as the full recurrence.  A capture of
-    any length is therefore smoothed by many tasks, each holding one block.
+    A prefix scan: the averages at the edges of all blocks are found first (see
+    ``block_starts``), then every block runs the plain recurrence from its own start.  A
+    capture of any length is therefore smoothed by many tasks, each holding one block.
     """
-    k = fold_length(alpha)
-    block_rows = max(SEQ_PER_BLOCK, 4 * k)
-    numbered = row_index(fixes, ["capture_id"], ["seq"], seq_block(), out="_fix")
-    numbered = numbered.withColumn("_eblk", F.floor((F.col("_fix") - 1) / F.lit(block_rows)))
-    tail = (numbered.where((F.col("_fix") - 1) % block_rows >= block_rows - (k - 1))
-            .withColumn("_eblk", F.col("_eblk") + 1).withColumn("_halo", F.lit(True)))
-    rows = numbered.withColumn("_halo", F.lit(False)).unionByName(tail)
-    out_schema = T.StructType([f for f in fixes.schema.fields] + [T.StructField("speed_ema", T.DoubleType())])
+    step = ema_step(alpha)
+
+    def run(block: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("seq", kind="stable")
+        ema, out = float(start["start"].iloc[0]), []
+        for speed in block["speed_ms"].tolist():
+            ema = step(ema, speed)
+            out.append(ema)
+        return block.drop(columns="_blk").assign(speed_ema=out)
+
+    out_schema = T.StructType([*fixes.schema.fields, T.StructField("speed_ema", T.DoubleType())])
+    blocks = fixes.withColumn("_blk", seq_block())
     # An explicit partition count keeps the blocks spread over tasks: the
     # Python loop and the text formatting after it are CPU-bound, and adaptive
     # execution would otherwise merge small shuffle outputs into one task.
     parts = int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(parts, "capture_id", "_eblk")
-    return rows.groupBy("capture_id", "_eblk").applyInPandas(_ema_block(alpha), out_schema)
+    rows, starts = (part.repartition(parts, "capture_id", "_blk") for part in (blocks, block_starts(blocks, alpha)))
+    keys = ["capture_id", "_blk"]
+    return rows.groupBy(*keys).cogroup(starts.groupBy(*keys)).applyInPandas(run, out_schema)
 
 
 def smoothed_speed(telemetry: DataFrame, alpha: float = SPEED_ALPHA) -> DataFrame:

@@ -142,11 +142,3 @@ def transmitter_weighted_centroid(packets: DataFrame, devices: DataFrame, teleme
         (F.sum(w * F.col("lon")) / F.sum(w)).alias("lon_est"),
         F.count(F.lit(1)).alias("seconds_used"),
         F.max("s").alias("max_signal"))
-
-
-def export_flight_survey(packets: DataFrame, devices: DataFrame, telemetry: DataFrame, path: str) -> None:
-    """Write the flight survey partitioned by capture; fails and writes nothing without a valid packet."""
-    from skyscan.operators.packets import require_packets
-    from skyscan.sources.sinks import write_partitioned
-    require_packets(packets)
-    write_partitioned(flight_survey(packets, devices, telemetry), path)

@@ -20,11 +20,3 @@ def nmea_sentences(fixes: DataFrame) -> DataFrame:
 def telemetry_to_nmea(telemetry: DataFrame, alpha: float = SPEED_ALPHA) -> DataFrame:
     """Landed telemetry to GGA and RMC sentences (heartbeat gate, fixes, smoothed speed)."""
     return nmea_sentences(smoothed_speed(telemetry, alpha))
-
-
-def export_nmea(telemetry: DataFrame, sentences_path: str, rejects_path: str, alpha: float = SPEED_ALPHA) -> None:
-    """Write CR LF sentence files per capture and the rejected position messages beside them."""
-    from skyscan.operators.telemetry import position_rejects
-    from skyscan.sources.sinks import write_partitioned, write_sentences
-    write_sentences(telemetry_to_nmea(telemetry, alpha), sentences_path)
-    write_partitioned(position_rejects(telemetry), rejects_path)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import csv
+import glob
 import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyscan.operators.names import device_names
 from skyscan.operators.packets import require_packets
-from skyscan.operators.signals import label_catalog, peak_signal, signal_matrix
+from skyscan.operators.signals import label_catalog, peak_signal, signal_matrix, survey_partials
 from skyscan.plans.survey import capture_summary, signal_survey, survey_csv_lines
 from skyscan.sources.sinks import read_text_lines, write_survey_csv
 from tests import builders
@@ -57,7 +59,7 @@ def test_worked_survey(example):
 
 def test_worked_csv(example):
     p, d = example
-    lines = [r.line for r in survey_csv_lines(p, d).orderBy("line_no").collect()]
+    lines = [r.line for r in survey_csv_lines(survey_partials(p), d).orderBy("line_no").collect()]
     assert lines == [
         f"Date,Time,Latitude,Longitude,Altitude,Heading,{LB},{LA},{LC}",
         "2023-12-31,23:59:59,,,,,-70,,",
@@ -109,7 +111,7 @@ def test_unsafe_names_are_quoted(spark, scratch):
     pk = [(i + 1, 100 + i, f"0{i}:00:00:00:00:00", 2412000.0, -40 - i, None, None, None, None)
           for i in range(len(names))]
     p, d = builders.packets(spark, pk), builders.devices(spark, devs)
-    lines = survey_csv_lines(p, d)
+    lines = survey_csv_lines(survey_partials(p), d)
     out = os.path.join(scratch, "csv")
     write_survey_csv(lines, out)
     text = "\n".join(r.line for r in lines.orderBy("line_no").collect())
@@ -131,7 +133,7 @@ def test_csv_matches_pivot(spark, sf001):
     p, d = load(spark, sf001, "packets", "devices")
     survey = signal_survey(p, d).toPandas()
     cat = label_catalog(p, device_names(d)).toPandas()
-    lines = survey_csv_lines(p, d).toPandas()
+    lines = survey_csv_lines(survey_partials(p), d).toPandas()
     for cap, part in survey.groupby("capture_id"):
         order = cat[cat.capture_id == cap].sort_values("rank").label.tolist()
         wide = part.pivot_table(index="ts_sec", columns="label", values="signal", aggfunc="max", dropna=False)
@@ -150,18 +152,44 @@ def test_csv_matches_pivot(spark, sf001):
 
 
 def test_exports_write_or_fail_cleanly(spark, example, scratch):
-    from skyscan.plans.survey import export_signal_survey, export_survey_csv
+    from skyscan import jobs
+    from skyscan.session import checkpoint_root
     p, d = example
-    export_signal_survey(p, d, f"{scratch}/survey")
-    assert spark.read.parquet(f"{scratch}/survey").count() == 3
-    export_survey_csv(p, d, f"{scratch}/csv")
-    assert read_text_lines(spark, f"{scratch}/csv", "\n").count() == 4
-    invalid = p.where("sourcemac IS NULL")
-    with pytest.raises(ValueError):
-        export_signal_survey(invalid, d, f"{scratch}/none")
-    with pytest.raises(ValueError):
-        export_survey_csv(invalid, d, f"{scratch}/none")
-    assert not os.path.exists(f"{scratch}/none")
+    work = os.path.join(checkpoint_root(spark), "skyscan")
+    for folder, packets in ((f"{scratch}/good", p), (f"{scratch}/bad", p.where("sourcemac IS NULL"))):
+        packets.write.parquet(f"{folder}/packets.parquet")
+        d.write.parquet(f"{folder}/devices.parquet")
+    before = set(os.listdir(work)) if os.path.exists(work) else set()
+    assert jobs.signal_survey(spark, f"{scratch}/good").count() == 3
+    assert jobs.survey_csv_export(spark, f"{scratch}/good").count() == 4
+    written = set(os.listdir(work))
+    (texts,) = [name for name in written - before if name.startswith("survey_csv-")]
+    assert read_text_lines(spark, os.path.join(work, texts), "\n").count() == 4
+    for job in (jobs.signal_survey, jobs.survey_csv_export):
+        with pytest.raises(ValueError):
+            job(spark, f"{scratch}/bad")
+    assert set(os.listdir(work)) == written
+
+
+def text_files(folder):
+    found = glob.glob(f"{folder}/capture_id=*/*.txt")
+    return {path: open(path, newline="").read() for path in found}
+
+
+def test_export_stopped_midway_leaves_the_old_files(spark, scratch):
+    """One capture's records break while the others are already written; no file may change."""
+    old = spark.createDataFrame([(c, n, f"old {n}") for c in "abcdef" for n in (1, 2)], "capture_id string, line_no long, line string")
+    write_survey_csv(old, f"{scratch}/csv")
+    before = text_files(f"{scratch}/csv")
+    assert len(before) == 6
+    new = old.withColumn("line", F.when((F.col("capture_id") == "f") & (F.col("line_no") == 2), F.raise_error(
+        F.lit("stopped"))).otherwise(F.lit("new")))
+    with pytest.raises(Exception, match="stopped"):
+        write_survey_csv(new, f"{scratch}/csv")
+    assert text_files(f"{scratch}/csv") == before
+    write_survey_csv(new.where("capture_id = 'a'"), f"{scratch}/csv")
+    after = text_files(f"{scratch}/csv")
+    assert sorted(after.values()) == ["new\nnew\n"] + ["old 1\nold 2\n"] * 5
 
 
 def test_wide_matrix_of_one_capture(spark, example):

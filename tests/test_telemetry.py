@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from skyscan.operators.telemetry import (
 from skyscan.plans.nmea import telemetry_to_nmea
 from skyscan.sources.sinks import read_text_lines, write_sentences
 from tests import builders
+from tests.scans import table_scans
 
 GPI = "GLOBAL_POSITION_INT"
 WORKED = [
@@ -68,18 +70,40 @@ def test_speed_does_not_overflow(spark):
     assert abs(row.speed_ms - (2 * 32768 ** 2) ** 0.5 / 100) < 1e-12
 
 
-def test_blocked_average_equals_recurrence(spark, monkeypatch):
-    """Small blocks force many halos; the result must still equal the plain recurrence."""
+def plain_recurrence(rows):
+    state, out = {}, {}
+    for cap, seq, _, speed in rows:
+        out[cap, seq] = state[cap] = 0.25 * speed + 0.75 * state.get(cap, 0.0)
+    return out
+
+
+def blocked_average(spark, monkeypatch, rows, block):
     import skyscan.operators.telemetry as tm
-    monkeypatch.setattr(tm, "SEQ_PER_BLOCK", 64)
+    monkeypatch.setattr(tm, "SEQ_PER_BLOCK", block)
+    df = spark.createDataFrame(rows, "capture_id string, seq long, ts_ms long, speed_ms double").repartition(5)
+    return {(r.capture_id, r.seq): r.speed_ema for r in smooth_speed(df).collect()}
+
+
+def test_blocked_average_equals_recurrence(spark, monkeypatch):
+    """Once a block holds a few hundred fixes, the scan gives the same doubles as the plain recurrence."""
     rnd = random.Random(3)
     rows = [("a" if i % 3 else "b", i, i * 100, rnd.uniform(0, 30)) for i in range(1, 3000)]
-    df = spark.createDataFrame(rows, "capture_id string, seq long, ts_ms long, speed_ms double")
-    got = {(r.capture_id, r.seq): r.speed_ema for r in smooth_speed(df).collect()}
-    state = {}
-    for cap, seq, _, s in rows:
-        state[cap] = 0.25 * s + 0.75 * state.get(cap, 0.0)
-        assert got[(cap, seq)] == state[cap]
+    assert blocked_average(spark, monkeypatch, rows, 1024) == plain_recurrence(rows)
+
+
+def test_average_carries_over_short_blocks_and_hovers(spark, monkeypatch):
+    """Blocks of a few fixes, blocks without any, and a hover that outlasts many blocks."""
+    rnd = random.Random(4)
+    rows = [("a", i, i * 100, 0.0 if 300 < i < 1500 else rnd.uniform(0, 30)) for i in range(1, 2000) if i % 200 > 40]
+    got, expected = blocked_average(spark, monkeypatch, rows, 16), plain_recurrence(rows)
+    assert got.keys() == expected.keys()
+    assert all(math.isclose(got[k], expected[k], rel_tol=1e-12) for k in expected)
+    assert 0 < got["a", 1499] < 1e-90
+
+
+def test_speed_reads_the_telemetry_once_beside_the_gate(spark, sf001):
+    from skyscan.sources.tables import load
+    assert len(table_scans(smoothed_speed(load(spark, sf001, "telemetry")[0]))) == 2
 
 
 def test_every_checksum_verifies(spark, sf001):
