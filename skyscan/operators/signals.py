@@ -16,6 +16,7 @@ from skyscan.operators.packets import valid_packets
 from skyscan.operators.track import POSITION, SECONDS_PER_BLOCK
 
 LABEL_PARTS = ["capture_id", "sourcemac", "frequency"]
+LABELS_PER_TILE = 1000  # columns of one table of the wide signal matrix
 PARTIAL_KEY = ["capture_id", "ts_sec", "sourcemac", "frequency"]
 
 
@@ -111,21 +112,29 @@ def signal_matrix(peaks: DataFrame) -> DataFrame:
             .agg(F.map_from_entries(F.collect_list(F.struct("label", "signal"))).alias("signals")))
 
 
-def signal_matrix_wide(peaks: DataFrame, catalog: DataFrame, capture_id: str, max_labels: int = 10000) -> DataFrame:
-    """One capture's signals as a wide table: ``ts_sec`` then one column per label in rank order.
+def signal_tiles(peaks: DataFrame, catalog: DataFrame, width: int = LABELS_PER_TILE) -> DataFrame:
+    """The signals as tables of ``width`` columns: ``capture_id, tile, ts_sec, s0, s1, ...``.
+
+    Tile ``t`` holds the labels of ranks ``t * width + 1`` to ``(t + 1) * width`` in rank order, so the
+    columns are the same for all captures however many labels they have.  A second has a row in each
+    tile where it has a signal's label.
+    """
+    place = F.col("rank") - 1
+    ranked = peaks.join(catalog.select("capture_id", "label", "rank"), ["capture_id", "label"]).select(
+        "capture_id", F.floor(place / width).cast("int").alias("tile"), "ts_sec", (place % width).alias("place"), "signal")
+    tiles = ranked.groupBy("capture_id", "tile", "ts_sec").pivot("place", list(range(width))).agg(F.max("signal"))
+    return tiles.withColumnsRenamed({str(n): f"s{n}" for n in range(width)})
+
+
+def signal_matrix_wide(peaks: DataFrame, catalog: DataFrame, capture_id: str, tile: int = 0,
+                       width: int = LABELS_PER_TILE) -> DataFrame:
+    """One tile of a capture as a table: ``ts_sec`` then one column per label, named by it, in rank order.
 
     Labels are arbitrary text (dots, backticks, case variants), so the pivot runs
-    on the integer rank with an explicit value list and the label names are
-    applied last with ``toDF``.  Only the label list of this capture reaches the
-    driver, and it is refused above ``max_labels`` columns; use the map form of
-    ``signal_matrix`` or the CSV records for bulk export.
+    on numbers and the names are applied last with ``toDF``.  Only the names of this tile, at
+    most ``width``, reach the driver.
     """
-    labels = (catalog.where(F.col("capture_id") == capture_id).select("rank", "label")
-              .orderBy("rank").limit(max_labels + 1).collect())
-    if len(labels) > max_labels:
-        raise ValueError(f"capture {capture_id} has more than {max_labels} labels")
-    ranked = (peaks.where(F.col("capture_id") == capture_id)
-              .join(catalog.where(F.col("capture_id") == capture_id).select("capture_id", "label", "rank"),
-                    ["capture_id", "label"]))
-    wide = ranked.groupBy("ts_sec").pivot("rank", [r.rank for r in labels]).agg(F.max("signal"))
-    return wide.toDF("ts_sec", *[r.label for r in labels])
+    own = catalog.where((F.col("capture_id") == capture_id) & (F.floor((F.col("rank") - 1) / width) == tile))
+    labels = [row["label"] for row in own.select("rank", "label").orderBy("rank").collect()]
+    signals = signal_tiles(peaks.where(F.col("capture_id") == capture_id), own, width)
+    return signals.select("ts_sec", *[f"s{n}" for n in range(len(labels))]).toDF("ts_sec", *labels)

@@ -7,9 +7,10 @@ import pytest
 import sqlite3
 
 import pyarrow.parquet as pq
+from pyspark.sql.datasource import EqualTo
 
 from skyscan import jobs
-from skyscan.sources.kismet import read_capture_table
+from skyscan.sources.kismet import KismetReader, read_capture_table
 from skyscan.sources.tables import load
 
 
@@ -79,3 +80,41 @@ def test_survey_of_capture_files(spark, scratch):
         con.execute("DROP TABLE packets")
     with pytest.raises(Exception, match="plain.kismet"):
         jobs.survey_capture_files(spark, scratch)
+
+
+def test_filters_reach_the_files(spark, scratch):
+    """Made-up captures: an address stored as a number and a time stored as text must still be found."""
+    for capture in ("a", "b"):
+        with sqlite3.connect(f"{scratch}/{capture}.kismet") as con:
+            con.execute("CREATE TABLE packets (ts_sec, sourcemac, frequency, signal, lat, lon, alt, heading)")
+            con.executemany("INSERT INTO packets (ts_sec, sourcemac) VALUES (?, ?)",
+                            [(n, f"m{n % 3}") for n in range(30)] + [("7", 12), (None, None), (7.0, "m1")])
+            con.execute("CREATE TABLE devices (devmac, device)")
+            con.executemany("INSERT INTO devices VALUES (?, ?)", [("m1", b"x"), ("m2", b"y"), (None, b"z")])
+    with open(f"{scratch}/c.kismet", "wb") as fh:
+        fh.write(b"not a database")  # never opened, as no query below asks for it
+    packets = read_capture_table(spark, scratch, "packets").where("capture_id IN ('a', 'b')")
+    every = packets.toPandas()
+
+    def found(condition):
+        return sorted((r.capture_id, r.packet_id) for r in packets.where(condition).collect())
+
+    for condition, expected in {
+        "capture_id = 'b'": every.capture_id == "b", "sourcemac = '12'": every.sourcemac == "12",
+        "sourcemac IN ('m1', '12')": every.sourcemac.isin(["m1", "12"]), "ts_sec = 7": every.ts_sec == 7,
+        "ts_sec > 5 AND ts_sec <= 9": (every.ts_sec > 5) & (every.ts_sec <= 9), "packet_id >= 31": every.packet_id >= 31,
+        "ts_sec IS NULL": every.ts_sec.isna(),
+    }.items():
+        kept = every[expected]
+        assert len(kept) and found(condition) == sorted(zip(kept.capture_id, kept.packet_id)), condition
+
+
+def test_an_address_filter_is_part_of_the_file_query(scratch):
+    with sqlite3.connect(f"{scratch}/a.kismet") as con:
+        con.execute("CREATE TABLE devices (devmac, device)")
+        con.executemany("INSERT INTO devices VALUES (?, ?)", [(f"m{n}", b"x") for n in range(100)])
+    reader = KismetReader({"path": scratch, "rowsPerPartition": "10"}, "devices")
+    wanted = [EqualTo(("devmac",), "m5")]
+    assert reader.pushFilters(wanted) == wanted
+    (partition,) = reader.partitions()
+    assert [row[2] for row in reader.read(partition)] == ["m5"]

@@ -200,3 +200,19 @@ def test_wide_matrix_of_one_capture(spark, example):
     assert wide.columns == ["ts_sec", LB, LA, LC]
     rows = {r[0]: tuple(r[1:]) for r in wide.collect()}
     assert rows == {1704067199: (-70, None, None), 1704067200: (None, -50, None), 1704067203: (None, None, -80)}
+
+
+def test_capture_with_very_many_labels_comes_out_whole(spark):
+    from skyscan.operators.signals import signal_matrix_wide, signal_tiles
+    n = 20_000
+    heard = spark.range(n).select(F.lit("cap").alias("capture_id"), (F.col("id") % 7).alias("ts_sec"),
+                                  F.concat(F.lit("label "), "id").alias("label"), (-F.col("id")).cast("int").alias("signal"))
+    catalog = heard.select("capture_id", "label", (1 - F.col("signal")).alias("rank"))
+    tiles = signal_tiles(heard, catalog)
+    values = F.array(*[f"s{i}" for i in range(1000)])
+    found = tiles.select("tile", "ts_sec", F.posexplode(values).alias("place", "signal")).where("signal IS NOT NULL")
+    right = (F.col("signal") == -(F.col("tile") * 1000 + F.col("place"))) & (F.col("ts_sec") == -F.col("signal") % 7)
+    assert found.where(right).count() == found.count() == n
+    last = signal_matrix_wide(heard, catalog, "cap", tile=19)
+    assert last.columns == ["ts_sec", *[f"label {i}" for i in range(19_000, n)]]
+    assert {r["label 19999"] for r in last.collect()} == {None, -19_999}
