@@ -5,9 +5,9 @@ path it shares the longest beginning with.  Their text lines are aligned by a lo
 common subsequence; lines that both pages have are the site's template and are deleted.
 Only hashes of lines travel to find them, so the pages themselves never meet.
 
-Some markup settles a line without a comparison: menus, footers, adverts and the like
-are never text, and what stands in an ``article`` or ``main`` element is text even where
-another page repeats it.
+Markup adds two things that a comparison cannot tell.  Menus, footers, adverts and the like
+are never text, even if no other page has them.  An ``article`` or ``main`` element that holds
+most of what the comparison leaves is the text, whole, even where a copy of the page repeats it.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer "
     "footer header menu modal nav navbar navigation newsletter notice notices popup promo related respond share sharing "
     "sidebar social sponsor sponsored subscribe widget".split())
+_PLAIN_NAMES = frozenset(  # words that say where or what kind of box something is, not what it is about
+    "area bar block bottom box button buttons container content form global group icons inner item items left link links list "
+    "main outer page panel post posts right section site slot top unit wrap wrapper".split())
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog".split())
 _MAIN = frozenset(("article", "main"))
 _INLINE = frozenset(
@@ -40,6 +43,15 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _NAME = re.compile(r"[A-Za-z]+")
 
 
+def _sets_aside(names: str | None) -> bool:
+    """True if a class or id, such as ``site-footer`` but not ``footer-design``, names a part beside the text."""
+    for name in (names or "").split():
+        words = {word.lower() for word in _NAME.findall(name)}
+        if words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _PLAIN_NAMES:
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
     """Collects ``(line, in the article)`` for the text that the markup does not rule out."""
 
@@ -71,8 +83,7 @@ class _Lines(HTMLParser):
         hides = tag in _NOT_TEXT
         for name, value in attrs:
             if name in ("class", "id"):
-                hides |= tag not in ("html", "body") and not _ASIDE_NAMES.isdisjoint(
-                    x.lower() for x in _NAME.findall(value or ""))
+                hides |= tag not in ("html", "body") and _sets_aside(value)
             elif name == "role":
                 hides |= value in _ASIDE_ROLES
             elif name == "hidden":
@@ -142,6 +153,16 @@ def shared_lines(page: list[int], other: list[int]) -> list[int]:
     return found[::-1] if len(found) < len(page) else []
 
 
+def text_lines(lines: list[tuple[str, bool]], template: list[int]) -> list[str]:
+    """The lines that are the page's text, given the positions that it shares with its neighbour."""
+    shared = set(template)
+    inside = sum(len(line) for line, marked in lines if marked)
+    beside = sum(len(line) for i, (line, marked) in enumerate(lines) if not marked and i not in shared)
+    if inside > beside:
+        return [line for line, marked in lines if marked]
+    return [line for i, (line, marked) in enumerate(lines) if marked or i not in shared]
+
+
 def _common_start(a: Column, b: Column) -> Column:
     """How many segments two paths have in common before they part."""
     same = F.zip_with(F.split(a, "/"), F.split(b, "/"), lambda x, y: x.eqNullSafe(y))
@@ -152,17 +173,15 @@ def _common_start(a: Column, b: Column) -> Column:
 def template_lines(pages: DataFrame) -> DataFrame:
     """``page, template``: positions of the lines that each page shares with its nearest neighbour.
 
-    ``pages`` holds ``page`` (a unique number), ``host``, ``path``, ``lines`` (hashes)
-    and ``marked``, which is true where markup already tells the text; such pages
-    only serve as neighbours.
+    ``pages`` holds ``page`` (a unique number), ``host``, ``path`` and ``lines`` (hashes).
     """
     # Ranges of the URL order, written once so that their bounds cannot shift.  A busy host spans many of them.
     ranged = written(pages.repartitionByRange("host", "path", "page").withColumn("range", F.spark_partition_id()), "pages")
-    pairs = previous_row(ranged, ["host"], ["path", "page"], F.col("range"), ["page", "path", "lines", "marked"], "b_")
+    pairs = previous_row(ranged, ["host"], ["path", "page"], F.col("range"), ["page", "path", "lines"], "b_")
     pairs = pairs.where(F.col("b_page").isNotNull())
     start = _common_start(F.col("path"), F.col("b_path")).alias("start")
-    both = pairs.where(~F.col("marked")).select("page", "lines", F.col("b_lines").alias("other"), start).union(
-        pairs.where(~F.col("b_marked")).select("b_page", "b_lines", "lines", start))
+    both = pairs.select("page", "lines", F.col("b_lines").alias("other"), start).union(
+        pairs.select("b_page", "b_lines", "lines", start))
     nearest = both.groupBy("page").agg(F.max_by(F.struct("lines", "other"), F.struct("start", F.hash("other"))).alias("pair"))
 
     @F.pandas_udf("array<int>")
@@ -190,26 +209,18 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
             yield pd.DataFrame({
                 "page": batch["page"], "host": batch["host"], "path": batch["path"],
                 "lines": [[int.from_bytes(blake2b(line.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-                           for line, _ in lines] for lines in parsed],
-                "marked": [any(inside for _, inside in lines) for lines in parsed]})
+                           for line, _ in lines] for lines in parsed]})
 
     parts = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
     light = keyed.select(F.col("_page").alias("page"), F.lower(F.regexp_extract(url, parts, 1)).alias("host"),
                          F.regexp_extract(url, parts, 2).alias("path"), F.col(html_col).alias("html")).where("host != ''")
-    light = light.mapInPandas(hashed, "page long, host string, path string, lines array<long>, marked boolean")
+    light = light.mapInPandas(hashed, "page long, host string, path string, lines array<long>")
     templates = written(template_lines(light.dropDuplicates(["page"])), "templates")
 
     @F.pandas_udf("string")
     def text(html: pd.Series, template: pd.Series) -> pd.Series:
-        out = []
-        for page, positions in zip(html, template):
-            lines = page_lines(page)
-            kept = [line for line, inside in lines if inside]
-            if not kept:
-                drop = set() if positions is None else set(positions)
-                kept = [line for i, (line, _) in enumerate(lines) if i not in drop]
-            out.append(" ".join(kept))
-        return pd.Series(out, dtype=object)
+        return pd.Series([" ".join(text_lines(page_lines(page), [] if positions is None else positions))
+                          for page, positions in zip(html, template)], dtype=object)
 
     return keyed.join(templates, keyed["_page"] == templates["page"], "left").withColumn(
         "main_text", text(F.col(html_col), F.col("template"))).drop("_page", "template").drop(templates["page"]).withColumnsRenamed(names)

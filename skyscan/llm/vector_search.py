@@ -127,10 +127,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20, probes:
 
     Queries are the rows where ``is_query`` holds; candidates are all rows with
     another id.  The centres are fitted on at most ``SAMPLE_ROWS`` rows, which also tell how
-    many lists a query has to search (``probes``) to find nearly all neighbours; every row is indexed.  Defined cases: unusable vectors (see ``usable``), those with a null id and
+    many lists a query has to search (``probes``) to find nearly all neighbours; every row is indexed.
+    A query whose lists hold too few vectors goes on to further ones until it has ``top`` candidates.
+    Defined cases: unusable vectors (see ``usable``), those with a null id and
     those that differ in length from most take no part; rows with the same id count as
     one vector, the smallest; ties go to the smaller id; with fewer candidates than
-    ``top`` in the searched lists, all are returned; other columns play no part.
+    ``top`` in all, all are returned; other columns play no part.
     """
     given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
                            F.coalesce(is_query, F.lit(False)).alias("asks")).where(usable(F.col("v")) & F.col("id").isNotNull())
@@ -149,18 +151,25 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, top: int = 20, probes:
                 lists or int(max(1, min(4096, math.sqrt(most["rows"]) / 2, most["rows"] / (10 * top)))))
     probes = probes or probes_needed(index, sample, top)
 
-    def place(asking: bool):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    x = np.stack(batch["v"])
-                    near = index.nearest_lists(index.queries(x) if asking else index.vectors(x), probes if asking else 1)
-                    yield batch.assign(list=list(near.astype(np.int32)))
-        return run
-
-    schema = "id long, v array<double>, list array<int>"
-    placed = [written(part.select("id", "v").mapInPandas(place(asking), schema).withColumn("list", F.explode("list")), name)
-              for part, asking, name in ((given, False, "lists"), (given.where("asks"), True, "probes"))]
+    def own_list(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(list=index.nearest_lists(index.vectors(np.stack(batch["v"])), 1)[:, 0])
+
+    listed = written(given.select("id", "v").mapInPandas(own_list, "id long, v array<double>, list int"), "lists")
+    held = np.zeros(len(index.centres), np.int64)  # vectors in each list
+    for row in listed.groupBy("list").count().collect():  # at most one row per centre
+        held[row["list"]] = row["count"]
+
+    def lists_to_search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                near = index.nearest_lists(index.queries(np.stack(batch["v"])), len(held))
+                enough = (np.cumsum(held[near], axis=1) <= top).sum(1) + 1  # the query itself may be among them
+                yield batch.assign(list=[lists[:max(probes, n)] for lists, n in zip(near, enough)])
+
+    asked = given.where("asks").select("id", "v").mapInPandas(lists_to_search, "id long, v array<double>, list array<int>")
+    placed = [listed, written(asked.withColumn("list", F.explode("list")), "probes")]
     # Busy lists are cut into groups of bounded size: each group of vectors meets each group of queries.
     groups = [part.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias("groups")) for part in placed]
     own = [F.pmod(F.xxhash64("id"), F.col(n)).cast("int") for n in ("x_groups", "q_groups")]

@@ -139,3 +139,12 @@ def test_nearest_vectors(spark):
     few = spark.createDataFrame(rows[:5], "vec_id long, embedding array<double>")
     assert nearest_vectors(few, F.col("vec_id") == 0).count() == 4
     assert nearest_vectors(few.limit(0), F.col("vec_id") == 0).isEmpty()
+
+
+def test_a_query_whose_lists_hold_few_vectors_searches_further(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(200)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0,
+                            probes=1, lists=40)
+    counts = {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()}
+    assert counts == {i: 20 for i in range(0, 200, 10)}
