@@ -165,3 +165,15 @@ def test_late_position_after_another_message_emits_nothing(spark, scratch):
         ts.start_nmea_stream(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
         seqs = {r.seq for r in ts.read_nmea_stream_output(spark, f"{scratch}/out").collect()}
     assert seqs == {11}
+
+
+def test_small_files_share_a_micro_batch(spark, small, scratch):
+    from skyscan import jobs
+    (p,) = load(spark, small, "packets")
+    p.repartition(6).write.parquet(f"{scratch}/packets.parquet")
+    out = f"{scratch}/out"
+    ps.start_progress_stream(spark, jobs._stream(spark, scratch, "packets"), out, f"{scratch}/ck").awaitTermination()
+    assert [name for name in os.listdir(f"{out}/log") if name.startswith("epoch=")] == ["epoch=0"]
+    for folder in os.listdir(f"{out}/log/epoch=0"):
+        if folder.startswith("capture_id="):
+            assert len([f for f in os.listdir(f"{out}/log/epoch=0/{folder}") if f.endswith(".parquet")]) == 1
