@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -148,3 +149,19 @@ def test_a_query_whose_lists_hold_few_vectors_searches_further(spark):
                             probes=1, lists=40)
     counts = {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()}
     assert counts == {i: 20 for i in range(0, 200, 10)}
+
+
+def test_a_crowd_of_one_class_meets_only_the_others(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", 10)
+    classes = [1] * 300 + [2] * 40 + list(range(3, 8))
+    members = spark.createDataFrame([(5, 0, node, 1, c, 0, 0) for node, c in enumerate(classes)],
+                                    "bucket long, slot int, node long, words long, class long, own int, band int")
+    rows = near_duplicates._meetings(members).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["group"], []).append(r)
+    met = Counter(frozenset((a.node, b.node)) for g in groups.values() for i, a in enumerate(g) for b in g[:i]
+                  if a["class"] != b["class"] and (a.side != b.side or a.side == 0))
+    apart = {frozenset((a, b)) for a in range(len(classes)) for b in range(a) if classes[a] != classes[b]}
+    assert set(met) == apart and set(met.values()) == {1}
+    assert len(rows) < 300 * 6 + 45 * 40  # cut evenly, the 345 texts would take 345 * 35 rows
