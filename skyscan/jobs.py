@@ -467,7 +467,8 @@ def paced_telemetry_replay(spark, folder):
 
 def _survey_stream(spark, folder, outputs):
     p = _stream(spark, folder, "packets")
-    names = _known_names(spark, folder)
+    # A track has no labels, so it needs no device names.
+    names = None if outputs == ("track",) else _known_names(spark, folder)
     out = work_dir(spark, "survey_stream")
     q = _pstream.start_survey_stream(spark, p, names, out, f"{out}/_checkpoint", outputs=outputs)
     q.awaitTermination()

@@ -93,6 +93,16 @@ def test_survey_streams_equal_batch_in_any_order(spark, small, scratch):
         assert_same_rows(ps.read_stream_table(spark, out, name), want.columns, want.collect())
 
 
+def test_survey_streams_hold_no_state_in_memory(spark, small, scratch):
+    (p,) = load(spark, small, "packets")
+    _land_files(p, scratch, 2)
+    q = ps.start_survey_stream(spark, _stream(spark, scratch, "packets"), None, f"{scratch}/out", f"{scratch}/ck", outputs=("track",))
+    q.awaitTermination()
+    assert q.recentProgress and not any(progress["stateOperators"] for progress in q.recentProgress)
+    want = track(p)
+    assert_same_rows(ps.read_stream_table(spark, f"{scratch}/out", "track"), want.columns, want.collect())
+
+
 def test_progress_board(spark, small, scratch):
     (p,) = load(spark, small, "packets")
     _land_files(p, scratch, 3)
