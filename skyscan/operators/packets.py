@@ -27,16 +27,18 @@ def valid_packets(packets: DataFrame) -> DataFrame:
     return packets.where(is_valid())
 
 
-def distinct_packets(packets: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_packets(packets: DataFrame, columns: list[str] | None = None, dealt_by: list[str] | None = None) -> DataFrame:
     """One row per ``(capture_id, packet_id)``, keeping the key and ``columns`` (all when omitted).
 
     Rows sharing the key are whole copies, so a plain ``distinct`` over the
     projected columns removes them: a hash aggregation on keys only, combined
-    on the map side, with no per-column buffers.
+    on the map side, with no per-column buffers.  With ``dealt_by``, some of these
+    columns, the rows are shuffled by them alone, so that grouping the result by them
+    (and more) needs no second shuffle; choose columns with many values.
     """
     if columns is not None:
         packets = packets.select(*KEY, *[c for c in columns if c not in KEY])
-    return packets.distinct()
+    return (packets.repartition(*dealt_by) if dealt_by else packets).distinct()
 
 
 def rescale_coordinates(packets: DataFrame, scale: float = STORED_COORDINATE_SCALE) -> DataFrame:

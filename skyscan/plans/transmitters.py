@@ -13,18 +13,17 @@ from skyscan.operators.track import SECONDS_PER_BLOCK, second_block, track
 from skyscan.plans.survey import join_track_signals
 
 
-def valid_distinct(packets: DataFrame, columns: list[str]) -> DataFrame:
+def valid_distinct(packets: DataFrame, columns: list[str], dealt_by: list[str] | None = None) -> DataFrame:
     """Distinct ``(capture_id, packet_id)`` rows with a time and a transmitter, with ``columns``."""
-    return distinct_packets(valid_packets(packets), columns)
+    return distinct_packets(valid_packets(packets), columns, dealt_by)
 
 
 def transmitter_stats(packets: DataFrame) -> DataFrame:
     """How often, how long and how strongly each transmitter was heard in each capture.
 
-    Packets are first combined per second and frequency, partly before the shuffle, so
-    the distinct counts expand few rows even for the busiest transmitter.
+    Packets are first combined per second and frequency, so the distinct counts expand few rows even for the busiest transmitter.
     """
-    v = valid_distinct(packets, ["sourcemac", "ts_sec", "frequency", "signal"])
+    v = valid_distinct(packets, ["sourcemac", "ts_sec", "frequency", "signal"], dealt_by=["capture_id", "sourcemac", "ts_sec"])
     heard = v.groupBy("capture_id", "sourcemac", "ts_sec", "frequency").agg(
         F.count(F.lit(1)).alias("n"), F.count("signal").alias("measured"), F.sum("signal").alias("total"),
         F.min("signal").alias("weakest"), F.max("signal").alias("strongest"))
