@@ -15,8 +15,8 @@ from skyscan.operators.track import track
 HLL_LG_K = 14  # sketch size 2^14: about 0.8% relative standard error, exact for small counts
 
 
-def _valid_distinct(packets: DataFrame, columns: list[str]) -> DataFrame:
-    return distinct_packets(valid_packets(packets), columns)
+def _valid_distinct(packets: DataFrame, columns: list[str], dealt_by: list[str] | None = None) -> DataFrame:
+    return distinct_packets(valid_packets(packets), columns, dealt_by)
 
 
 def wifi_channel_map(packets: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def channel_occupancy(packets: DataFrame) -> DataFrame:
 
     Packets are counted per second and transmitter first, so the distinct counts expand those few rows.
     """
-    v = _valid_distinct(packets, ["ts_sec", "sourcemac", "frequency"]).withColumns({"band": wifi_band("frequency"), "channel": wifi_channel("frequency")})
+    v = _valid_distinct(packets, ["ts_sec", "sourcemac", "frequency"], dealt_by=["capture_id", "sourcemac", "ts_sec"]).withColumns(
+        {"band": wifi_band("frequency"), "channel": wifi_channel("frequency")})
     heard = v.groupBy("capture_id", "band", "channel", "sourcemac", "ts_sec").agg(F.count(F.lit(1)).alias("n"))
     return heard.groupBy("capture_id", "band", "channel").agg(
         F.count_distinct("sourcemac").alias("transmitters"), F.sum("n").alias("packets"),
