@@ -24,9 +24,10 @@ def _count_if(cond):
 def packet_quality(packets: DataFrame) -> DataFrame:
     """Per capture, counts of repeated rows, missing fields, off-plan frequencies and late frames."""
     raw = packets.groupBy("capture_id").agg(F.count(F.lit(1)).alias("rows"))
-    d = distinct_packets(packets, ["ts_sec", "sourcemac", "frequency", "signal", "lat", "lon"])
-    late = running_aggregate(d, ["capture_id"], ["packet_id"],
-                             F.floor(F.col("packet_id") / F.lit(PACKETS_PER_BLOCK)),
+    blocks = packets.withColumn("_piece", F.floor(F.col("packet_id") / F.lit(PACKETS_PER_BLOCK)))
+    d = distinct_packets(blocks, ["_piece", "ts_sec", "sourcemac", "frequency", "signal", "lat", "lon"],
+                         dealt_by=["capture_id", "_piece"])
+    late = running_aggregate(d, ["capture_id"], ["packet_id"], F.col("_piece"),
                              "ts_sec", "_max_before", how="max", inclusive=False)
     counts = late.groupBy("capture_id").agg(
         F.count(F.lit(1)).alias("_distinct"),
