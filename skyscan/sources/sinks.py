@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, partition: str = "capture_id") -> None:
+def write_partitioned(df: DataFrame, path: str, partition: str = "capture_id", dealt: bool = False) -> None:
     """Write ``df`` as Parquet partitioned by capture, replacing only the captures it holds.
 
     Dynamic partition overwrite makes a re-run over the same input leave the
     same table, and leaves other captures untouched.  Adaptive execution cuts a
-    large capture into several files, each written by its own task.
+    large capture into several files, each written by its own task.  ``dealt`` rows
+    are already shuffled so that each capture lies in few tasks.
     """
-    (df.hint("rebalance", partition).write.mode("overwrite")
+    ((df if dealt else df.hint("rebalance", partition)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
