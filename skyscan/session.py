@@ -21,8 +21,13 @@ _RESULT_SETTINGS = {
 
 # Settings that only affect the physical plan: adaptive execution re-plans
 # joins from measured sizes (a broadcast only happens when the measured side is
-# below the threshold) and splits skewed shuffle partitions.
+# below the threshold) and splits skewed shuffle partitions.  Tables are read in
+# pieces of at most 32 MB and shuffled rows in pieces of about 16 MB: a task that removes
+# repeated rows or counts them holds every row of its piece, unpacked, several times
+# over, and would need gigabytes for Spark's usual 128 and 64 MB.
 _PLAN_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(16 << 20),
+    "spark.sql.files.maxPartitionBytes": str(32 << 20),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
