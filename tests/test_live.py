@@ -10,6 +10,7 @@ import pytest
 from skyscan import jobs
 from skyscan.plans.survey import signal_survey
 from skyscan.sources.kismet import read_capture_table
+from skyscan.streaming import live
 from skyscan.streaming.live import read_live_survey, update_live_survey
 from skyscan.streaming.lost_links import read_lost_links, start_last_signs
 from tests import builders
@@ -52,6 +53,29 @@ def test_live_survey(spark, scratch):
     updated()
 
 
+def test_one_survey_per_run_also_after_a_break(spark, scratch, monkeypatch):
+    """New packets and new device records are surveyed together, and a run that breaks off before that loses nothing."""
+    files, out = f"{scratch}/files", f"{scratch}/out"
+    os.makedirs(files)
+    runs = []
+    refresh = live._refresh
+
+    def broken(*args):
+        raise OSError("made up for the test")
+
+    _add(files, "one", [(100, "AA", -50, 0.1)], [("AA", b"{}")])
+    monkeypatch.setattr(live, "_refresh", broken)
+    with pytest.raises(Exception, match="made up"):
+        update_live_survey(spark, files, out)
+    monkeypatch.setattr(live, "_refresh", lambda *args: (runs.append(args[2]), refresh(*args)))
+    _add(files, "two", [(7, "AA", -1, 0.3)], [("AA", b"{}")])
+    update_live_survey(spark, files, out)
+    assert runs == [["one", "two"]]
+    assert {(r.capture_id, r.ts_sec, r.packets) for r in read_live_survey(spark, out).collect()} == {("one", 100, 1), ("two", 7, 1)}
+    update_live_survey(spark, files, out)
+    assert len(runs) == 1
+
+
 def test_damaged_file_ends_the_run(spark, scratch):
     with open(f"{scratch}/bad.kismet", "w") as f:
         f.write("no database at all " * 100)
