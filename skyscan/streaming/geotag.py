@@ -6,7 +6,8 @@ each micro-batch of new packets by the same as-of join as the batch job.  It rea
 hours of its packets and, for each, the one hour before that last had a fix; so a batch costs the
 same however much telemetry came before.  Nothing waits for a watermark, so packets without a time,
 packets of an older flight that arrives late and the last seconds of a flight all come out.
-Repeated packets are dropped by their key, also across micro-batches.
+Repeated packets are dropped by their key, also across micro-batches: the rows written earlier
+for the same captures tell which packets are known, so no keys are held in memory.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from skyscan.sources.tables import read_written
 GEOTAGS = ("capture_id string, packet_id long, ts_sec long, fix_seq long, fix_ts_ms long, lat_deg double, lon_deg double, "
            "alt_m double, heading_deg double")
 _FIXES = "capture_id string, hour long, seq long, ts_ms long, lat_deg double, lon_deg double, alt_m double, heading_deg double"
+_PACKET_KEY = ["capture_id", "packet_id"]
 _HOURS = "capture_id string, hour long, first_heartbeat long, last_fix long"
 
 
@@ -33,7 +35,7 @@ def keep_fixes(telemetry: DataFrame, output: str, epoch: int) -> None:
     telemetry = telemetry.withColumn("hour", _hour(F.col("ts_ms"))).persist()
     is_fix = (F.col("msg_type") == POSITION_MESSAGE) & well_formed()
     fixes = decode(telemetry.where(is_fix)).select("capture_id", _hour(F.col("ts_ms")).alias("hour"), *FIX_FIELDS)
-    fixes.write.mode("overwrite").partitionBy("hour").parquet(f"{output}/fixes/epoch={epoch}")
+    fixes.hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{output}/fixes/epoch={epoch}")
     (telemetry.groupBy("capture_id", "hour").agg(
         F.min(F.when(F.col("msg_type") == HEARTBEAT, F.col("seq"))).alias("first_heartbeat"),
         F.max(F.when(is_fix, F.col("seq"))).alias("last_fix")).write.mode("overwrite").parquet(f"{output}/hours/epoch={epoch}"))
@@ -57,6 +59,17 @@ def fixes_for(packets: DataFrame, output: str) -> DataFrame:
     return fixes.join(needed, ["capture_id", "hour"]).where("seq > gate").select("capture_id", *FIX_FIELDS)
 
 
+def new_packets(batch: DataFrame, output: str, epoch: int) -> DataFrame:
+    """The packets of a micro-batch, each once, without those that earlier micro-batches have tagged."""
+    packets = batch.dropDuplicates(_PACKET_KEY)
+    if epoch == 0:
+        return packets
+    captures = [r[0] for r in batch.select("capture_id").distinct().collect()]
+    written = read_written(batch.sparkSession, f"{output}/rows", f"{GEOTAGS}, epoch long")
+    known = written.where((F.col("epoch") < epoch) & F.col("capture_id").isin(captures))
+    return packets.join(known.select(*_PACKET_KEY), _PACKET_KEY, "left_anti")
+
+
 def run_geotag_stream(packet_stream: DataFrame, telemetry_stream: DataFrame, output_path: str) -> None:
     """Process what has arrived in both streams and stop; later runs on the same path go on from there.
 
@@ -64,17 +77,16 @@ def run_geotag_stream(packet_stream: DataFrame, telemetry_stream: DataFrame, out
     repeated micro-batch replaces.
     """
     def tag(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        tagged = geotag(batch, fixes_for(batch, output_path))
-        tagged.select(*[c.split()[0] for c in GEOTAGS.split(", ")]).write.mode("overwrite").parquet(f"{output_path}/rows/epoch={epoch}")
-        batch.unpersist()
+        tagged = geotag(new_packets(batch, output_path, epoch), fixes_for(batch, output_path))
+        (tagged.select(*[c.split()[0] for c in GEOTAGS.split(", ")]).hint("rebalance", "capture_id").write.mode("overwrite")
+         .partitionBy("capture_id").parquet(f"{output_path}/rows/epoch={epoch}"))
 
     def run(stream: DataFrame, write, checkpoint: str) -> None:
         (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{output_path}/{checkpoint}")
          .trigger(availableNow=True).start().awaitTermination())
 
     run(telemetry_stream, lambda batch, epoch: keep_fixes(batch, output_path, epoch), "_telemetry")
-    run(packet_stream.select("capture_id", "packet_id", "ts_sec").dropDuplicates(["capture_id", "packet_id"]), tag, "_packets")
+    run(packet_stream.select("capture_id", "packet_id", "ts_sec"), tag, "_packets")
 
 
 def read_geotags(spark: SparkSession, output_path: str) -> DataFrame:

@@ -164,6 +164,18 @@ def test_geotag_stream_equals_batch(spark, small, scratch):
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
 
 
+def test_geotag_stream_knows_repeats_without_state_in_memory(spark, scratch):
+    from skyscan.streaming.geotag import read_geotags, run_geotag_stream
+    from tests import builders
+    builders.telemetry(spark, []).write.parquet(f"{scratch}/telemetry")
+    packet = lambda number: (number, 100, "AA", 1.0, -50, None, None, None, None)
+    for numbers in ([1, 2, 2], [2, 3, 3], [1, 3, 4]):
+        builders.packets(spark, [packet(n) for n in numbers]).coalesce(1).write.mode("append").parquet(f"{scratch}/packets")
+        run_geotag_stream(*(read_table(spark, f"{scratch}/{t}", t, streaming=True) for t in ("packets", "telemetry")), f"{scratch}/out")
+    assert sorted(r.packet_id for r in read_geotags(spark, f"{scratch}/out").collect()) == [1, 2, 3, 4]
+    assert not os.path.exists(f"{scratch}/out/_packets/state")
+
+
 def test_late_position_after_another_message_emits_nothing(spark, scratch):
     # Made-up messages: the position with seq 9 arrives after seq 10 of another type was processed.
     from tests import builders
